@@ -82,11 +82,25 @@ def current_folders(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
     Columns of the folder table plus ``source_file`` and ``written_at`` (null
     when the crawl file is unlisted).
     """
-    latest = _latest_rows(inv, crawl_files).where(F.col("pw_fcount") > 0)
+    return folders_from_latest(latest_entries(inv, crawl_files))
+
+
+def latest_entries(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
+    """Latest row per entry with ``written_at`` and the sortable ``crawl_time``.
+
+    Works on a stream as well: it is one stream-static join and one grouped
+    aggregate, so a streaming query can maintain it incrementally.
+    """
+    return _latest_rows(inv, crawl_files).withColumnRenamed("_crawl_time", "crawl_time")
+
+
+def folders_from_latest(latest: DataFrame) -> DataFrame:
+    """Current folders from latest entries (as returned by :func:`latest_entries`)."""
+    populated = latest.where(F.col("pw_fcount") > 0)
     payload = ["uid", "gid", "st_atime", "st_mtime", "pw_fcount", "pw_dirsum", "source_file", "written_at"]
-    best = latest.groupBy("path").agg(
+    best = populated.groupBy("path").agg(
         F.max(F.struct(
-            F.col("_crawl_time").alias("k0"), F.col("source_file").alias("k1"),
+            F.col("crawl_time").alias("k0"), F.col("source_file").alias("k1"),
             F.col("inode").alias("k2"), *[F.col(c) for c in payload],
         )).alias("_b")
     )
