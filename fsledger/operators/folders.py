@@ -149,7 +149,7 @@ def largest_folders(folders: DataFrame, limit: int = 100) -> DataFrame:
     """The ``limit`` largest folders by direct bytes, ranked from 1."""
     order = [
         F.desc("pw_dirsum"), F.asc("path"), F.asc("uid"), F.asc("gid"),
-        F.asc("st_atime"), F.asc("st_mtime"), F.asc("pw_fcount"),
+        F.asc_nulls_last("st_atime"), F.asc("st_mtime"), F.asc("pw_fcount"),
     ]
     ranked = ranked_top(folders, order, limit)
     return ranked.select(F.col("rank").cast("int"), *FOLDER_COLUMNS)
