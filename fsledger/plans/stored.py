@@ -34,18 +34,26 @@ def _t(spark: SparkSession, tables_dir: str) -> InventoryTables:
 
 def find_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate groups; also writes the CSV report with one path list per cell."""
-    groups = duplicates.find_duplicates(_t(spark, tables_dir).entries())
+    groups = _stored_groups(spark, tables_dir)
     write_duplicates_csv(groups, scratch_path(spark, "duplicates-csv"))
     return groups
 
 
 def render_duplicates_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate groups with rendered path lists, written as spreadsheet CSV."""
-    groups = duplicates.find_duplicates(_t(spark, tables_dir).entries())
+    groups = _stored_groups(spark, tables_dir)
     write_duplicates_csv(groups, scratch_path(spark, "duplicates-csv"))
     return duplicates.render_duplicates(groups)
 
 
+def _stored_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate groups computed once and stored, so the CSV report and the
+    returned table read the stored groups instead of grouping the inventory twice."""
+    dst = scratch_path(spark, "duplicate-groups")
+    duplicates.find_duplicates(_t(spark, tables_dir).entries()).write.parquet(dst)
+    return spark.read.parquet(dst)
+
+
 def folder_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, store and reopen the folder table (largest first)."""
     dst = scratch_path(spark, "folder-table")
