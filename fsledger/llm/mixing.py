@@ -135,9 +135,15 @@ def plan_frame(spark: SparkSession, shares: list[SourceShare]) -> DataFrame:
     return _small(spark.createDataFrame(rows, PLAN_SCHEMA), len(rows))
 
 
-def mixing_plan(sizes: DataFrame, weights: Mapping[str | None, float], share: float = 1.0, most_passes: int = 3) -> DataFrame:
-    """The plan that brings the sources in ``sizes`` (see ``measured``) to ``weights``."""
-    shares = targets(source_sizes(sizes), weights, share, most_passes)
+def mixing_plan(
+    sizes: DataFrame, weights: Mapping[str | None, float], share: float = 1.0, most_passes: int = 3,
+    totals: list[tuple[str | None, int]] | None = None,
+) -> DataFrame:
+    """The plan that brings the sources in ``sizes`` (see ``measured``) to ``weights``.
+
+    ``totals`` saves summing them again where ``source_sizes`` is known.
+    """
+    shares = targets(source_sizes(sizes) if totals is None else totals, weights, share, most_passes)
     find_thresholds(sizes, shares)
     return plan_frame(sizes.sparkSession, shares)
 

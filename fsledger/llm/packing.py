@@ -25,7 +25,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fsledger.llm.common import stored
 from fsledger.llm.tokens import chunk_ids
@@ -68,8 +67,8 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = 2048, doc_id:
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = T.StructType([chosen.schema["doc_id"]]).add("piece", "int").add("start", "long").add("length", "long").add("ids_crc32", "long")
-    return chosen.mapInArrow(cut, schema.add("ids", "array<int>") if keep_ids else schema)
+    schema = f"doc_id {dict(chosen.dtypes)['doc_id']}, piece int, start long, length long, ids_crc32 long"
+    return chosen.mapInArrow(cut, schema + ", ids array<int>" if keep_ids else schema)
 
 
 def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

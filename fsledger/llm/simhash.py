@@ -61,6 +61,11 @@ def simhash_column(text: Column, shingle: int = 3) -> Column:
     return F.pandas_udf(prints, T.LongType())(text.cast("binary"))
 
 
+def as_hex(fingerprint: Column) -> Column:
+    """16 lower-case hex digits."""
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2, segments: int = 16, crowd: int = 64) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 

@@ -40,7 +40,8 @@ class ChunkIds(dict):
         if len(self) >= REMEMBERED:
             self.clear()
             self[""] = b""
-        word = chunk if "Σ" in chunk else chunk.lower()  # its small form depends on its place for Python alone
+        # Sigma's small form depends on its place for Python alone; special tokens are found before letters are made small.
+        word = chunk if "Σ" in chunk or "<|" in chunk else chunk.lower()
         core = word.rstrip(MARKS)
         if core and core != word and core[-1].isalpha():
             out = self[core] + self[word[len(core) :]]
