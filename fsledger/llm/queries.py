@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fsledger.llm import mixing, packing, simhash
-from fsledger.llm.common import table
+from fsledger.llm import language, mixing, outliers, packing, rule_ensemble, simhash
+from fsledger.llm.common import id_remainder, stored, table
 from fsledger.llm.tokens import vocabulary
 
 
@@ -26,6 +26,26 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score by rules learned from the labels of four fifths of the ids."""
+    statistics = stored(rule_ensemble.described(table(spark, tables_dir, "documents"), ["doc_id"]), "statistics")
+    held_out = id_remainder(F.col("document.doc_id"), 5) == 0
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).distinct()
+    labelled = statistics.where(~held_out).join(labels, F.col("document.doc_id") == F.col("doc_id"))
+    ensemble = rule_ensemble.fit(labelled, F.col("doc_id"))
+    score = ensemble.score()
+    return statistics.select("document.doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from the labelled texts of four fifths of the ids."""
+    documents = table(spark, tables_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    model = language.learn(documents.where(~held_out))
+    found = language.identified(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces, each with its sequence of at most 2048 tokens and its place there."""
     return packing.pack(packing.pieces(table(spark, tables_dir, "documents"), vocabulary()))
@@ -35,3 +55,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash of 3-word shingles, and its group at 2 differing bits or fewer."""
     groups = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return groups.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is kept as no outlier of its source."""
+    return outliers.judged(table(spark, tables_dir, "documents"), ["doc_id"]).select("document.doc_id", *outliers.COUNTS, "base_failed", "kept", "distance")
