@@ -6,11 +6,14 @@ returns one row per document, piece or page.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fsledger.llm import language, mixing, outliers, packing, rule_ensemble, simhash
+from fsledger.llm import fingerprint, language, mixing, outliers, packing, rule_ensemble, simhash
 from fsledger.llm.common import id_remainder, stored, table
+from fsledger.llm.successors import map_with_next
 from fsledger.llm.tokens import vocabulary
 
 
@@ -37,6 +40,23 @@ def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.select("document.doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
 
 
+def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it is to those of its edited text and of the next document.
+
+    The edited text ends with the next document's beginning instead of its own second half.
+    """
+
+    def compare(text: str, own: str, following: str, following_print: str) -> tuple:
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        edited_print = fingerprint.fingerprint(edited)
+        near = 1 - fingerprint.difference(own, edited_print), 1 - fingerprint.difference(own, following_print)
+        return len(text), sha256(edited.encode()).hexdigest(), own, edited_print, *near
+
+    columns = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return map_with_next(table(spark, tables_dir, "documents"), fingerprint.fingerprint, compare, columns)
+
+
 def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from the labelled texts of four fifths of the ids."""
     documents = table(spark, tables_dir, "documents")
