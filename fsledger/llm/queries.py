@@ -11,7 +11,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fsledger.llm import fingerprint, language, mixing, outliers, packing, rule_ensemble, simhash
+from fsledger.llm import fingerprint, language, mixing, ngram_model, outliers, packing, rule_ensemble, simhash
 from fsledger.llm.common import id_remainder, stored, table
 from fsledger.llm.successors import map_with_next
 from fsledger.llm.tokens import vocabulary
@@ -57,6 +57,16 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return map_with_next(table(spark, tables_dir, "documents"), fingerprint.fingerprint, compare, columns)
 
 
+def scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by a model of word pairs, learned from six sevenths of the ids."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    model = ngram_model.learn(documents.where(~held_out))
+    return ngram_model.scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "scores.n_tokens", "scores.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "scores.base_score", "scores.score"
+    )
+
+
 def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from the labelled texts of four fifths of the ids."""
     documents = table(spark, tables_dir, "documents")
