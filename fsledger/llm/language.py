@@ -155,9 +155,10 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
     hashed = known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = hashed.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_texts)
-    rows = hashed.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    rows = hashed.join(F.broadcast(chosen), ["lang", "hash"])  # at most sample_texts for each language
+    samples = rows.groupBy("lang", "hash").agg(F.min("text").alias("text"))
     texts: dict[str, list[bytes]] = {}
-    for row in sorted(rows.collect(), key=lambda r: (r["lang"], r["hash"])):
+    for row in sorted(samples.collect(), key=lambda r: (r["lang"], r["hash"])):
         if found := letters(row["text"]):
             texts.setdefault(row["lang"], []).append(found)
     return LanguageModel.fit(texts, sample_bytes)

@@ -34,7 +34,9 @@ BEGIN, END = (np.uint64(xxh64_intdigest(b" " + name, SEED)) for name in (b"begin
 RANGE_BITS = 24  # the top bits of a hash, which decide where it is kept
 LOW = np.uint64((1 << (64 - RANGE_BITS)) - 1)
 #: Tokens that a task counts before it hands on what it has.
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 1_500_000
+#: Characters of text that are scored at once.
+CHARACTERS_AT_ONCE = 2_000_000
 #: Bytes of text for each range of hashes, about.
 RANGE_BYTES = 1 << 24
 FREQUENT_SHARE = 0.001
@@ -306,7 +308,7 @@ def scored(documents: DataFrame, model: PairModel, text: str = "text") -> DataFr
             for value in batch.to_pylist():
                 texts.append(value)
                 size += len(value or "")
-                if size > 4 * TOKENS_AT_ONCE:
+                if size > CHARACTERS_AT_ONCE:
                     found.append(shared.value.score(texts))
                     texts, size = [], 0
             found += [shared.value.score(texts)] if texts else []

@@ -110,9 +110,9 @@ def minimum_covariance(rows: DataFrame, nearest: float = 0.75, steps: int = 4, r
     rows, then one over all rows that are no outliers by the result."""
     found = stored(first_estimates(rows), "spread")
     for _ in range(steps):
-        measured = rows.join(found, "cell").withColumn("distance", squared_distance())
-        limits = measured.groupBy("cell").agg(F.percentile_approx("distance", nearest, 1000).alias("limit"))
-        near = measured.join(limits, "cell").where("distance <= limit")
+        limits = rows.join(found, "cell").groupBy("cell").agg(F.percentile_approx(squared_distance(), nearest, 1000).alias("limit"))
+        limited = stored(found.join(limits, "cell"), "limits")  # one row for each cell, so that its size is known
+        near = rows.join(limited, "cell").where(squared_distance() <= F.col("limit"))
         found = stored(estimates(near.select("cell", *PARTS), spread_factor(nearest)), "spread")
     inside = rows.join(found, "cell").where(squared_distance() <= chi_squared_quantile(reweighted, len(PARTS)))
     return stored(estimates(inside.select("cell", *PARTS), spread_factor(reweighted)), "spread")

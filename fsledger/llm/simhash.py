@@ -74,16 +74,33 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     never the smallest unless its component has no other.
     """
     prints = stored(documents.select(F.col(doc_id).alias("doc_id"), simhash_column(F.col(text), shingle).alias("fingerprint")), "fingerprints")
+    groups = grouped(prints, distance, segments, crowd).select("fingerprint", F.col("kept.doc_id").alias("component_id"))
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2, segments: int = 16, crowd: int = 64) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: that of the smallest id.
+
+    Rows that repeat an id are told apart by their fingerprints.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    prints = stored(documents.select(F.col(doc_id).alias("doc_id"), simhash_column(F.col(text), shingle).alias("fingerprint"), whole.alias("document")), "fingerprints")
+    groups = grouped(prints.select("doc_id", "fingerprint"), distance, segments, crowd)
+    first = groups.where("fingerprint = kept.fingerprint").select(F.col("fingerprint").alias("kept_print"), F.col("kept.doc_id").alias("kept_id"))
+    kept = prints.join(first, (F.col("fingerprint") == F.col("kept_print")) & F.col("doc_id").eqNullSafe(F.col("kept_id")))
+    return kept.dropDuplicates(["fingerprint", "doc_id"]).select("document.*")
+
+
+def grouped(prints: DataFrame, distance: int, segments: int, crowd: int) -> DataFrame:
+    """By ``fingerprint``, its group's ``kept``: the smallest ``doc_id`` and the fingerprint of that document."""
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(links(nodes.select("fingerprint"), distance, segments, crowd))
-    rooted = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select("fingerprint", "first_id", "root")
+    own = F.struct(F.col("first_id").isNull().alias("without_id"), F.col("first_id").alias("doc_id"), "fingerprint")
+    rooted = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select("fingerprint", "root", own.alias("kept"))
     linked = rooted.where("root is not null")
-    smallest = linked.groupBy(F.col("root").alias("of")).agg(F.min("first_id").alias("component_id"))
-    component = (
-        linked.join(smallest, F.col("root") == F.col("of")).select("fingerprint", "component_id")
-        .union(rooted.where("root is null").select("fingerprint", "first_id"))
-    )
-    return prints.join(stored(component, "components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = linked.groupBy(F.col("root").alias("of")).agg(F.min("kept").alias("kept"))
+    in_groups = linked.drop("kept").join(smallest, F.col("root") == F.col("of")).select("fingerprint", "kept")
+    return stored(in_groups.union(rooted.where("root is null").select("fingerprint", "kept")), "components")
 
 
 def links(nodes: DataFrame, distance: int = 2, segments: int = 16, crowd: int = 64) -> DataFrame:
