@@ -11,7 +11,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fsledger.llm import fingerprint, language, mixing, ngram_model, outliers, packing, rule_ensemble, simhash
+from fsledger.llm import fingerprint, language, mixing, ngram_model, outliers, packing, rule_ensemble, simhash, warc
 from fsledger.llm.common import id_remainder, stored, table
 from fsledger.llm.successors import map_with_next
 from fsledger.llm.tokens import vocabulary
@@ -40,6 +40,20 @@ def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.select("document.doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives, in which equal pages are stored once."""
+    pages = warc.with_responses(table(spark, tables_dir, "pages"), "page_id", "html")
+    name = lambda page_id: F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")))
+    records = pages.select(
+        name(F.col("page.page_id")).alias("record_id"), "page.url", F.col("page.html").alias("payload"),
+        F.when(F.col("refers_to").isNotNull(), name(F.col("refers_to"))).alias("refers_to"),
+    )
+    number = lambda record_id: F.nullif(F.substring_index(record_id, ":", -1), F.lit("")).cast("long")
+    return warc.read_archives(warc.write_archives(records)).select(
+        number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", number(F.col("refers_to")).alias("refers_to"), "url"
+    )
+
+
 def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, and how alike it is to those of its edited text and of the next document.
 
