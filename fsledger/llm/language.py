@@ -175,13 +175,23 @@ def identified(documents: DataFrame, model: LanguageModel, text: str = "text") -
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [*model.tables, UNKNOWN]
 
+    def ratios_of(texts: pa.Array) -> np.ndarray:
+        """By text and language; -1 where there is no letter.  Texts are unpacked a few at a time."""
+        out, found, size = [np.zeros((0, len(names) - 1))], [], 0
+        for i, value in enumerate(texts, 1):
+            text_ = value.as_py()
+            found.append(letters(text_) if text_ and any(map(str.isalpha, text_)) else b"")
+            size += len(found[-1])
+            if size > AT_ONCE or i == len(texts):
+                out.append(np.where([[not f] for f in found], -1, shared.value.ratios(found)) if len(names) > 1 else np.zeros((len(found), 0)))
+                found, size = [], 0
+        return np.concatenate(out)
+
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            value = batch.to_pylist()
-            found = [letters(t) if t and any(map(str.isalpha, t)) else b"" for t in value]
-            ratios = shared.value.ratios(found) if len(names) > 1 else np.zeros((len(value), 0))
-            ranked = np.sort(np.concatenate([ratios, np.full((len(value), 2), np.inf)], axis=1), axis=1)
-            none = np.array([not f for f in found], bool) | (ratios.shape[1] == 0)
+            ratios = ratios_of(batch)
+            ranked = np.sort(np.concatenate([ratios, np.full((len(batch), 2), np.inf)], axis=1), axis=1)
+            none = (ranked[:, 0] < 0) | np.isinf(ranked[:, 0])
             best = np.where(none, len(names) - 1, ratios.argmin(axis=1) if ratios.shape[1] else 0)
             with np.errstate(invalid="ignore", divide="ignore"):
                 score = np.where(none, 0.0, 1 - ranked[:, 0] / ranked[:, 1])
@@ -189,8 +199,6 @@ def identified(documents: DataFrame, model: LanguageModel, text: str = "text") -
                 [pa.array(names, pa.string()).take(pa.array(best)), pa.array(score), pa.array(ranked[:, 0], mask=none)], ["lang", "score", "ratio"]
             )
 
-    return documents.withColumn("language", arrow_column(identify, "lang string, score double, ratio double", F.col(text)))
-
-
-def arrow_column(function, schema: str, *columns: Column) -> Column:
-    return F.arrow_udf(function, schema)(*columns)
+    # Called nondeterministic, so that a later filter doesn't have every text read twice.
+    found = F.arrow_udf(identify, "lang string, score double, ratio double").asNondeterministic()
+    return documents.withColumn("language", found(F.col(text)))
