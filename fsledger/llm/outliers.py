@@ -136,7 +136,7 @@ def judged(
     sound = counted.where("not base_failed")
     cells = stored(cell_names(sound, least_rows), "cells")
     rows = stored(sound.join(cells, "key").select("cell", *(v.alias(n) for n, v in vector().items())), "vectors")
-    by_key = cells.join(minimum_covariance(rows), "cell").drop("cell")
+    by_key = stored(cells.join(minimum_covariance(rows), "cell").drop("cell"), "spread-by-source")  # small, and known to be
     limit = chi_squared_quantile(1 - outlying, len(PARTS))
     measured = counted.join(by_key, "key", "left").withColumns({n: F.when(~F.col("base_failed"), v) for n, v in vector().items()})
     return measured.withColumn("distance", F.sqrt(squared_distance())).select(

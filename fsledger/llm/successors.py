@@ -27,7 +27,7 @@ def with_ranges(documents: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame
     rows = documents.select("doc_id", "text")
     ranges = min(MOST_RANGES, 1 + rows.count() // range_rows)
     borders = rows.agg(F.percentile_approx(F.col("doc_id").cast("double"), [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
-    splits = [-float("inf"), *sorted(set(borders)), float("inf")]
+    splits = [-float("inf"), *sorted(set(borders) or {0.0}), float("inf")]
     place = Bucketizer(splits=splits, inputCol="place", outputCol="bucket")
     placed = place.transform(rows.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))))
     ranged = placed.select("doc_id", "text", (-F.col("bucket")).cast("int").alias("range"))
