@@ -129,7 +129,7 @@ def render_path_list(paths: Column | str, style: str = "list") -> Column:
 # A quoted list element: single- or double-quoted text with backslash escapes.
 # Possessive quantifiers keep the JVM regex engine from recursing per character.
 _ELEMENT = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-_LIST = r"^\[(?:" + _ELEMENT + r"(?:, " + _ELEMENT + r")*+)?\]$"
+_LIST = r"^\[(?:" + _ELEMENT + r"(?:, " + _ELEMENT + r")*+)?\]\z"
 
 
 def parse_path_list(text: Column | str) -> Column:

@@ -157,7 +157,7 @@ def _rules() -> list[tuple[str, F.Column]]:
     mode = F.col("st_mode")
     is_dir_mode = mode.startswith("004")
     return [
-        ("bad_mode", ~mode.rlike("^0[0-7]{6}$")),
+        ("bad_mode", ~mode.rlike(r"^0[0-7]{6}\z")),
         ("kind_mismatch", (is_dir_mode & (F.col("pw_fcount") == -1)) | (~is_dir_mode & (F.col("pw_fcount") >= 0))),
         ("bad_counts", (F.col("pw_fcount") < -1) | ((F.col("pw_fcount") == -1) & (F.col("pw_dirsum") != 0))),
         ("negative_size", (F.col("st_size") < 0) | (F.col("st_blocks") < 0) | (F.col("pw_dirsum") < 0)),

@@ -33,9 +33,13 @@ def _parents(inv: DataFrame) -> DataFrame:
     )
 
 
-def _pointer_jump(state: DataFrame, step, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def _pointer_jump(state: DataFrame, step, growing: str | None = None, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
     """Run pointer jumping until no entry resolves; return (resolved, looping).
 
+    With ``growing``, an array column, it goes on until the arrays of looping
+    entries have stopped growing.  Each round doubles the links followed, so
+    ``max_rounds`` is out of reach; beyond it an error is raised.
+
     ``state`` rows carry ``KEY``, ``a_inode``/``a_path`` (current ancestor, null
     once resolved) and payload columns that ``step`` combines.  ``step(u, s)``
     gets unresolved rows ``u`` joined with their ancestor's state (columns
@@ -44,11 +48,12 @@ def _pointer_jump(state: DataFrame, step, max_rounds: int = 64) -> tuple[DataFra
     checkpoint_dir(state.sparkSession)
     state = state.checkpoint()
     resolved_parts = [state.where(F.col("a_inode").isNull())]
-    pending = state.where(F.col("a_inode").isNotNull()).checkpoint()
-    left = pending.count()
-    rounds = 0
-    while left > 0 and rounds < max_rounds:
-        rounds += 1
+    pending = state.where(F.col("a_inode").isNotNull())
+    size = F.sum(F.size(growing)) if growing else F.lit(0)
+    left = pending.agg(F.count("*"), size).first()
+    for _ in range(max_rounds):
+        if left[0] == 0:
+            break
         everything = _union(resolved_parts + [pending])
         anc = everything.select(
             *GROUP,
@@ -58,14 +63,13 @@ def _pointer_jump(state: DataFrame, step, max_rounds: int = 64) -> tuple[DataFra
         )
         joined = pending.join(anc, GROUP + ["a_inode", "a_path"], "inner")
         nxt = step(joined).checkpoint()
-        newly = nxt.where(F.col("a_inode").isNull())
-        pending_next = nxt.where(F.col("a_inode").isNotNull()).checkpoint()
-        still = pending_next.count()
-        resolved_parts.append(newly)
-        if still == left:
-            pending = pending_next
+        resolved_parts.append(nxt.where(F.col("a_inode").isNull()))
+        pending = nxt.where(F.col("a_inode").isNotNull())
+        before, left = left, pending.agg(F.count("*"), size).first()
+        if left == before:
             break
-        pending, left = pending_next, still
+    else:
+        raise RuntimeError(f"parent chains are longer than {max_rounds} doublings")
     return _union(resolved_parts), pending
 
 
@@ -155,17 +159,12 @@ def subtree_usage(inv: DataFrame) -> DataFrame:
             "own_bytes",
             F.col("s_a_inode").alias("a_inode"),
             F.col("s_a_path").alias("a_path"),
-            F.concat(F.col("ancestors"), here, F.col("s_ancestors")).alias("ancestors"),
+            F.array_distinct(F.concat(F.col("ancestors"), here, F.col("s_ancestors"))).alias("ancestors"),
         )
 
-    resolved, looping = _pointer_jump(state, step)
-    loop_rows = looping.withColumn(
-        "ancestors",
-        F.array_distinct(F.concat(
-            F.col("ancestors"),
-            F.array(F.struct(F.col("a_inode").alias("inode"), F.col("a_path").alias("path"))),
-        )),
-    )
+    resolved, looping = _pointer_jump(state, step, growing="ancestors")
+    # On a loop a directory is its own ancestor; it counts once.
+    loop_rows = looping.withColumn("ancestors", F.array_except("ancestors", F.array(F.struct("inode", "path"))))
     everything = resolved.unionByName(loop_rows)
     contributions = everything.select(
         *GROUP, "own_bytes",

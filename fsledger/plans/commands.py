@@ -31,7 +31,7 @@ def drop_folder_listing(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "length", "modificationTime")
     )
-    name = F.url_decode(F.element_at(F.split(F.col("path"), "/"), -1))
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
     return files.select(
         name.alias("file_name"),
         F.lit(None).cast("string").alias("root_path"),

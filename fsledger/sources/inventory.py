@@ -71,6 +71,11 @@ def scan_inventory(
     return df.withColumn("extension", null_extension_as_empty("extension"))
 
 
+def _read_file_name() -> F.Column:
+    """The name of each row's file; Spark encodes it as in a URL, but for plus signs."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_inventory_folder(
     spark: SparkSession, folder: str, multiline: bool = False, mode: str = "FAILFAST"
 ) -> DataFrame:
@@ -94,10 +99,9 @@ def scan_inventory_folder(
         .option("recursiveFileLookup", False)
         .csv(folder)
     )
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
     return df.select(
         *[null_extension_as_empty(c).alias(c) if c == "extension" else F.col(c) for c in df.columns],
-        F.url_decode(name).alias("source_file"),
+        _read_file_name().alias("source_file"),
     )
 
 
@@ -166,8 +170,7 @@ def scan_duplicates_report(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    return df.withColumn("report_file", F.url_decode(name))
+    return df.withColumn("report_file", _read_file_name())
 
 
 def scan_folder_table(spark: SparkSession, path: str) -> DataFrame:
