@@ -61,14 +61,16 @@ def filetypes_command(inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def duplicates_command(
-    inventory: DataFrame, report_dst: str | None = None, single_file: bool = False
+    inventory: DataFrame, groups_dst: str, report_dst: str | None = None, single_file: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(duplicate groups, reclaimable total); writes the CSV report when ``report_dst`` is given.
 
+    The groups are found once and stored in ``groups_dst``; all else reads them there.
     The report lists groups by copy count, largest first, with each path list
     rendered in one cell.
     """
-    groups = duplicates.find_duplicates(inventory)
+    duplicates.find_duplicates(inventory).write.parquet(groups_dst)
+    groups = inventory.sparkSession.read.parquet(groups_dst)
     if report_dst is not None:
         write_duplicates_csv(groups, report_dst, single_file=single_file)
     return groups, duplicates.reclaimable_bytes(groups)

@@ -153,7 +153,9 @@ def info_filetypes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def info_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates command over the drop folder: CSV report and reclaimable total."""
     t = _t(spark, tables_dir)
-    groups, reclaimable = duplicates_command(_drop_folder(t), scratch_path(spark, "duplicates-csv"))
+    groups, reclaimable = duplicates_command(
+        _drop_folder(t), scratch_path(spark, "duplicate-groups"), scratch_path(spark, "duplicates-csv")
+    )
     write_table(reclaimable, scratch_path(spark, "reclaimable"))
     return groups
 
