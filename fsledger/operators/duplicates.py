@@ -286,3 +286,15 @@ def merge_saved_duplicate_reports(reports: DataFrame) -> DataFrame:
 def reclaimable_from_reports(reports: DataFrame) -> DataFrame:
     """Reclaimable total over saved reports as stored; groups are not merged."""
     return reclaimable_bytes(reports)
+
+
+def reclaimable_by_report(reports: DataFrame) -> DataFrame:
+    """Per saved report its groups and the space that keeping one copy of each would free.
+
+    Columns ``report_file, n_groups, total_bytes, total_gib``.  Copy counts are
+    taken as stored, and groups are never merged.
+    """
+    return reports.groupBy("report_file").agg(
+        F.count(F.lit(1)).alias("n_groups"),
+        F.sum(F.col("bytesize") * (F.col("no") - 1)).cast("bigint").alias("total_bytes"),
+    ).withColumn("total_gib", rounded_units("total_bytes", "GiB"))

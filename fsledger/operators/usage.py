@@ -66,7 +66,11 @@ def extension_share(inv: DataFrame, digits: int | None = 2) -> DataFrame:
     (unrounded with ``digits=None``).  The total is a scalar subquery, so the
     per-extension rows are never gathered into one partition.
     """
-    usage = usage_by_extension(inv)
+    return shares(usage_by_extension(inv), digits)
+
+
+def shares(usage: DataFrame, digits: int | None = 2) -> DataFrame:
+    """:func:`extension_share` of given bytes per extension."""
     total = usage.select(F.sum("bytes")).scalar()
     share = F.col("bytes").cast("double") / total.cast("double")
     if digits is not None:
@@ -78,7 +82,12 @@ def extension_share(inv: DataFrame, digits: int | None = 2) -> DataFrame:
 
 def extension_summary(inv: DataFrame) -> DataFrame:
     """Number of extension groups (the empty one included) and their total size."""
-    return usage_by_extension(inv).agg(
+    return summary_of(usage_by_extension(inv))
+
+
+def summary_of(usage: DataFrame) -> DataFrame:
+    """:func:`extension_summary` of given bytes per extension."""
+    return usage.agg(
         F.count(F.lit(1)).alias("n_types"), _sum0("bytes").alias("total_bytes")
     ).select(
         "n_types", "total_bytes", rounded_units("total_bytes", "GiB").alias("total_gib")

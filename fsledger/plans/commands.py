@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fsledger.operators import duplicates, filters, folders, usage
 from fsledger.operators.crawls import count_chosen_files, ingest_manifest, is_inventory_file
 from fsledger.schema import SOURCED_COLUMNS
-from fsledger.sources.inventory import scan_inventory_folder
+from fsledger.sources.crawl_files import scan_crawl_files
 from fsledger.sources.writers import write_csv_report, write_table
 
 
@@ -42,9 +42,13 @@ def drop_folder_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_drop_folder(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
-    """Every ``*.csv`` of ``folder`` read with the inventory schema, with ``source_file``."""
-    return scan_inventory_folder(spark, folder, multiline=multiline).select(*SOURCED_COLUMNS)
+def scan_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records of every ``*.csv`` of ``folder``, with ``source_file``.
+
+    Names starting with ``_`` or ``.`` are skipped.  Files are split among
+    tasks, records with line breaks included; a missing folder is an error.
+    """
+    return scan_crawl_files(spark, folder).select(*SOURCED_COLUMNS)
 
 
 def total_command(inventory: DataFrame, listing: DataFrame) -> DataFrame:
@@ -54,10 +58,15 @@ def total_command(inventory: DataFrame, listing: DataFrame) -> DataFrame:
     return total.select("total_bytes", "total_gib", n_files.alias("n_files"))
 
 
-def filetypes_command(inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(bytes and share per extension, largest first; type count and total)."""
-    report = usage.extension_share(inventory).select("extension", "bytes", "share")
-    return report, usage.extension_summary(inventory)
+def filetypes_command(inventory: DataFrame, usage_dst: str) -> tuple[DataFrame, DataFrame]:
+    """(bytes and share per extension, largest first; type count and total).
+
+    The bytes of each extension are summed once and stored in ``usage_dst``.
+    """
+    usage.usage_by_extension(inventory).write.parquet(usage_dst)
+    sums = inventory.sparkSession.read.parquet(usage_dst)
+    report = usage.shares(sums).select("extension", "bytes", "share")
+    return report, usage.summary_of(sums)
 
 
 def duplicates_command(

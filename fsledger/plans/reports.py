@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fsledger.functions.columns import base_name, legacy_name_key
-from fsledger.operators import audit, duplicates, filters, folders, history, owners, tree, usage
+from fsledger.operators import audit, changes, duplicates, filters, folders, history, owners, tree, trees, usage
 from fsledger.operators.crawls import ingest_manifest as _ingest_manifest
 from fsledger.operators.crawls import select_crawl_files as _select_crawl_files
 from fsledger.plans.tables import REPORT_AS_OF, InventoryTables
@@ -369,3 +369,22 @@ def hotspot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotspots per stored import and now."""
     t = _t(spark, tables_dir)
     return history.hotspot_trend(t.folder_history(), history.current_folders(t.entries(), t.crawl_files()))
+
+
+def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that appeared, vanished or changed between the last two crawls of each tree."""
+    t = _t(spark, tables_dir)
+    return changes.crawl_changes(t.entries(), t.crawl_files())
+
+
+def archive_trees(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Topmost directory trees in which no file was accessed for over a year."""
+    t = _t(spark, tables_dir)
+    latest = history.latest_entries(t.entries(), t.crawl_files())
+    return trees.archive_trees(latest, history.folders_from_latest(latest), t.users(), as_of)
+
+
+def exposed_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner, the files that every account can read or overwrite."""
+    t = _t(spark, tables_dir)
+    return trees.exposed_data(history.latest_inventory(t.entries(), t.crawl_files()), t.users())

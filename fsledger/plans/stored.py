@@ -23,7 +23,7 @@ from fsledger.plans.imports import import_inventory as _import_inventory
 from fsledger.plans.imports import resumable_import as _resumable_import
 from fsledger.plans.tables import REPORT_AS_OF, InventoryTables
 from fsledger.schema import SOURCED_COLUMNS
-from fsledger.sources.crawl_text import split_crawl_text
+from fsledger.sources.crawl_text import crawl_records, read_parsed, store_parsed, typed_rows
 from fsledger.sources.writers import write_csv_report, write_table
 from fsledger.workspace import scratch_path
 
@@ -104,11 +104,9 @@ def folder_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_crawl_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse text crawl files; store typed rows and the quarantine; return typed rows."""
-    typed, bad = split_crawl_text(_t(spark, tables_dir).raw_lines())
-    typed_dst = scratch_path(spark, "crawl-typed")
-    write_table(typed, typed_dst)
-    write_table(bad, scratch_path(spark, "crawl-quarantine"))
-    return spark.read.parquet(typed_dst)
+    dst = scratch_path(spark, "crawl-records")
+    store_parsed(crawl_records(_t(spark, tables_dir).raw_lines()), dst)
+    return typed_rows(read_parsed(spark, dst))
 
 
 def validate_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +143,7 @@ def info_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def info_filetypes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File-types command over the drop folder; the summary is stored beside it."""
     t = _t(spark, tables_dir)
-    report, summary = filetypes_command(_drop_folder(t))
+    report, summary = filetypes_command(_drop_folder(t), scratch_path(spark, "filetypes"))
     write_table(summary, scratch_path(spark, "filetypes-summary"))
     return report
 

@@ -1,11 +1,11 @@
 """Readers for crawl inventories, crawl text, duplicate reports and folder tables."""
 
+from fsledger.sources.crawl_files import read_crawl_lines, scan_crawl_files, transcode_inventory
 from fsledger.sources.crawl_text import (
     crawl_records,
     parse_crawl_text,
     quarantine_crawl_lines,
     scan_by_header,
-    split_crawl_text,
 )
 from fsledger.sources.inventory import (
     conform_inventory,
@@ -16,7 +16,6 @@ from fsledger.sources.inventory import (
     scan_inventory_folder,
     scan_lenient,
     sourced_inventory,
-    transcode_inventory,
     write_inventory_csv,
 )
 
@@ -27,13 +26,14 @@ __all__ = [
     "quarantine_crawl_lines",
     "read_table",
     "scan_by_header",
+    "read_crawl_lines",
+    "scan_crawl_files",
     "scan_duplicates_report",
     "scan_folder_table",
     "scan_inventory",
     "scan_inventory_folder",
     "scan_lenient",
     "sourced_inventory",
-    "split_crawl_text",
     "transcode_inventory",
     "write_inventory_csv",
 ]

@@ -117,25 +117,6 @@ def scan_lenient(inv: DataFrame) -> DataFrame:
     return out.withColumn("extension", null_extension_as_empty("extension"))
 
 
-def transcode_inventory(
-    spark: SparkSession, src: str, dst: str, encoding: str = "ISO-8859-1"
-) -> None:
-    """Rewrite inventory CSV files written in ``encoding`` as UTF-8 CSV in ``dst``.
-
-    Text columns are decoded with the given charset and written back with the
-    same header and quoting, so the output reads with :func:`scan_inventory`.
-    """
-    df = (
-        spark.read.schema(INVENTORY)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", encoding)
-        .csv(src)
-    )
-    write_inventory_csv(df, dst)
-
-
 def write_inventory_csv(inv: DataFrame, dst: str, mode: str = "errorifexists") -> None:
     """Write inventory rows as UTF-8 CSV with a header and RFC 4180 quoting."""
     (
@@ -153,7 +134,7 @@ def write_inventory_csv(inv: DataFrame, dst: str, mode: str = "errorifexists") -
 
 
 def scan_duplicates_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved duplicates report CSV, or a folder of them.
+    """Read a saved duplicates report ``*.csv``, or those of a folder.
 
     Columns ``filename, modified, bytesize, no, duplicates``; the path list
     stays text (see :func:`fsledger.functions.parse_path_list`).  Adds
@@ -168,6 +149,7 @@ def scan_duplicates_report(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
     return df.withColumn("report_file", _read_file_name())

@@ -1,157 +1,69 @@
 """Streaming parse of crawl CSV lines that arrive in micro-batches.
 
 Lines of one file arrive in line order, files interleaved, and a record may
-span lines of different batches.  Per file, the only state is the record still
-open at the end of the last batch (its first line, line count, text so far and
-quote parity).  The per-file step is vectorised with numpy over the batch's
-lines; validation and typing reuse the batch parser's Spark expressions on the
-completed records.  A record left open when its file goes quiet is flushed as
-a quoting error after ``open_record_timeout``.
+span lines of different batches.  Each micro-batch is parsed by the batch
+parser, together with the records that the batch before it left open, and is
+stored whole in its own ``epoch=N`` folder: valid records, invalid ones, and
+those still open.  So nothing but the open records is carried over, for as long
+as their files take to go on, and after any batch the stored rows equal those
+of a batch parse of all lines so far.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fsledger.sources.crawl_text import classify_records, typed_columns
-from fsledger.schema import INVENTORY_FIELDS
-
-# Ship this module's functions to the Python workers by value, so executors
-# run the per-file step without needing the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RECORD_SCHEMA = "file_name string, line_no bigint, n_lines bigint, text string, open boolean"
-PENDING_SCHEMA = "line_no bigint, n_lines bigint, text string, odd bigint"
-
+from pyspark.sql.streaming import StreamingQuery
 
-def _records_of_file(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int
-) -> Iterator[pd.DataFrame]:
-    """Complete the records of one file from this batch's lines and its open record."""
-    (file_name,) = key
-    if state.hasTimedOut:
-        line_no, n_lines, text, _odd = state.get
-        state.remove()
-        yield _frame(file_name, [line_no], [n_lines], [text], True)
-        return
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
-    texts = lines["text"].astype(str)
-    odd = (texts.str.count('"') % 2).to_numpy(dtype=np.int64)
-    held = state.get if state.exists else None
-    carry = 1 if held is not None else 0
-    # Parity of the open record before each line; a line starts a record when it is even.
-    before = (carry + np.concatenate(([0], np.cumsum(odd)[:-1]))) % 2
-    record_id = np.cumsum(before == 0)
-    frame = pd.DataFrame({"rid": record_id, "line_no": lines["line_no"].to_numpy(), "text": texts.to_numpy(), "odd": odd})
-    grouped = frame.groupby("rid", sort=True).agg(
-        line_no=("line_no", "first"), n_lines=("line_no", "size"),
-        text=("text", "\n".join), odd=("odd", "sum"),
-    )
-    if held is not None and 0 in grouped.index:
-        # Lines before the first new start continue the record held in state.
-        grouped.loc[0, "text"] = held[2] + "\n" + grouped.loc[0, "text"]
-        grouped.loc[0, "line_no"] = held[0]
-        grouped.loc[0, "n_lines"] = held[1] + grouped.loc[0, "n_lines"]
-        grouped.loc[0, "odd"] = 1 + grouped.loc[0, "odd"]
-    open_last = len(grouped) > 0 and int(grouped["odd"].iloc[-1]) % 2 == 1
-    complete = grouped.iloc[:-1] if open_last else grouped
-    if open_last:
-        last = grouped.iloc[-1]
-        state.update((int(last["line_no"]), int(last["n_lines"]), str(last["text"]), 1))
-        state.setTimeoutDuration(timeout_ms)
-    elif state.exists:
-        state.remove()
-    if len(complete):
-        yield _frame(
-            file_name, complete["line_no"].astype("int64").tolist(),
-            complete["n_lines"].astype("int64").tolist(), complete["text"].tolist(), False,
-        )
-
-
-def _frame(file_name: str, line_no: list, n_lines: list, text: list, is_open: bool) -> pd.DataFrame:
-    return pd.DataFrame({
-        "file_name": [file_name] * len(line_no),
-        "line_no": line_no,
-        "n_lines": n_lines,
-        "text": text,
-        "open": [is_open] * len(line_no),
-    })
+from fsledger.sources.crawl_text import (
+    RECORD_COLUMNS,
+    form_records,
+    physical_lines,
+    read_parsed,
+    rejected_records,
+    store_parsed,
+    typed_rows,
+)
 
 
-def crawl_record_stream(lines: DataFrame, open_record_timeout_ms: int = 600_000) -> DataFrame:
-    """Complete records from a stream of ``file_name, line_no, text`` lines."""
-    cleaned = lines.select(
-        "file_name",
-        "line_no",
-        F.when(F.col("line_no") == 1, F.regexp_replace("text", "^﻿", ""))
-        .otherwise(F.col("text")).alias("text"),
-    )
+def start_crawl_text_ingest(
+    lines: DataFrame, dst: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start parsing a stream of ``file_name, line_no, text`` lines into ``dst``.
 
-    def step(key, batches, state):
-        return _records_of_file(key, batches, state, open_record_timeout_ms)
+    A batch replayed after a failure finds the same open records and rewrites
+    its own folder, so a restart from the checkpoint neither loses nor repeats
+    a record.
+    """
+    dst = dst.rstrip("/")
 
-    return cleaned.groupBy("file_name").applyInPandasWithState(
-        step, RECORD_SCHEMA, PENDING_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        arrived = physical_lines(batch)
+        if epoch_id > 0:
+            before = read_parsed(batch.sparkSession, f"{dst}/epoch={epoch_id - 1}")
+            arrived = arrived.unionByName(before.where(F.col("outcome") == "open").select(*RECORD_COLUMNS))
+        store_parsed(form_records(arrived), f"{dst}/epoch={epoch_id}", mode="overwrite")
+
+    return (
+        lines.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
 
 
-def typed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed inventory rows, quarantined records) of completed records."""
-    classified = classify_records(records)
-    fields = F.col("fields")
-    index = {name: F.get(fields, i) for i, (name, _) in enumerate(INVENTORY_FIELDS)}
-    typed = classified.where(F.col("reason").isNull()).select("file_name", "line_no", *typed_columns(fields, index))
-    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "n_lines", "text", "reason")
-    return typed, bad
+def ingested_rows(spark: SparkSession, src: str) -> DataFrame:
+    """The typed inventory rows that an ingest has stored in ``src``."""
+    return typed_rows(read_parsed(spark, src, ", epoch bigint"))
 
 
-def start_crawl_text_ingest(
-    lines: DataFrame,
-    typed_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-):
-    """Start the ingest: typed rows and quarantined records to two epoch logs.
+def ingest_quarantine(spark: SparkSession, src: str) -> DataFrame:
+    """The records that an ingest could not parse, with their text and reason.
 
-    Each micro-batch writes ``epoch=N`` folders of both outputs with an
-    overwrite, so a replayed batch rewrites the same rows and a restart from
-    the checkpoint neither loses nor repeats a record.
+    A record whose quotes are still open after the last batch is among them,
+    until later lines of its file complete it.
     """
-    records = crawl_record_stream(lines)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        typed, bad = typed_records(batch)
-        typed.write.mode("overwrite").parquet(f"{typed_path.rstrip('/')}/epoch={int(epoch_id)}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/epoch={int(epoch_id)}")
-        batch.unpersist()
-
-    trigger = trigger or {"availableNow": True}
-    writer = (
-        records.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(**trigger)
-    )
-    if not (trigger.get("availableNow") or trigger.get("once")):
-        return writer.start()
-    # A processing-time timeout asks for a batch after every batch, so a
-    # run-to-end trigger would never end; the query takes the setting when it
-    # is created, so it is switched off for this start only.
-    conf = lines.sparkSession.conf
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = conf.get(key, "true")
-    conf.set(key, "false")
-    try:
-        return writer.start()
-    finally:
-        conf.set(key, before)
+    stored = read_parsed(spark, src, ", epoch bigint")
+    # A batch that follows open records always stores rows, so the last epoch with rows is current.
+    last = stored.select(F.max("epoch")).scalar()
+    return rejected_records(stored.where((F.col("outcome") != "open") | (F.col("epoch") == last)))

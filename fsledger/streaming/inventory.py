@@ -44,20 +44,22 @@ def usage_by_extension_updates(rows: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_group_updates(rows: DataFrame) -> DataFrame:
-    """Duplicate groups maintained as rows arrive; a group appears once it has two rows.
+def duplicate_count_updates(rows: DataFrame) -> DataFrame:
+    """Copies per duplicate key, maintained as rows arrive; a key appears once it has two.
 
-    The state per key holds its count and path list, so a key with a single
-    candidate costs one path in state and emits nothing.
+    The state holds one number a key, however many copies there are.
     """
-    grouped = (
-        duplicate_candidates(rows)
-        .groupBy(*DUPLICATE_KEY)
-        .agg(F.count(F.lit(1)).alias("no"), F.collect_list("path").alias("_paths"))
-    )
-    return grouped.where(F.col("no") > 1).select(
-        *DUPLICATE_KEY, "no", F.sort_array("_paths").alias("duplicates")
+    counts = duplicate_candidates(rows).groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("no"))
+    return counts.where(F.col("no") > 1)
+
+
+def duplicate_groups(counts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The groups counted so far, with their sorted paths gathered from the ``arrived`` rows."""
+    paths = (
+        duplicate_candidates(arrived).join(counts.select(*DUPLICATE_KEY), DUPLICATE_KEY, "left_semi")
+        .groupBy(*DUPLICATE_KEY).agg(F.sort_array(F.collect_list("path")).alias("duplicates"))
     )
+    return counts.join(paths, DUPLICATE_KEY).select(*DUPLICATE_KEY, "no", "duplicates")
 
 
 def hotspot_alert_updates(

@@ -55,11 +55,3 @@ def read_upserts(spark: SparkSession, log_path: str, keys: Sequence[str], schema
     values = [c for c in log.columns if c not in (*keys, "epoch")]
     latest = log.groupBy(*keys).agg(F.max(F.struct("epoch", *values)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
-
-
-def read_appends(spark: SparkSession, log_path: str, schema: str | None = None) -> DataFrame:
-    """All rows of an append-only epoch log (each epoch folder written once)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema + ", epoch bigint")
-    return reader.parquet(log_path).drop("epoch")
