@@ -8,27 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fsledger.operators.filters import files_only
-from fsledger.operators.lookup import bounded_broadcast, ranked_top
+from fsledger.operators.lookup import ranked_top
 from fsledger.schema import SOURCED_COLUMNS
 
 
 def inode_conflicts(inv: DataFrame, keys: Sequence[str] = ("st_dev", "inode")) -> DataFrame:
     """Keys held by two or more rows: ``n`` rows, distinct paths and crawl files.
 
-    Rows are first combined per ``(key, path, source_file)`` inside each task,
-    so exact repeats and rescans shrink before the shuffle.
+    Keys are counted first, so the many that occur once never gather paths.
     """
     keys = list(keys)
-    per_path = inv.groupBy(*keys, "path", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    repeated = inv.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    held = inv.join(repeated.select(*keys), keys, "left_semi")
     return (
-        per_path.groupBy(*keys)
+        held.groupBy(*keys)
         .agg(
-            F.sum("n").cast("bigint").alias("n"),
-            F.countDistinct("path").alias("n_paths"),
-            F.countDistinct("source_file").alias("n_files"),
+            F.count(F.lit(1)).alias("n"),
             F.sort_array(F.collect_set("path")).alias("paths"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
         )
-        .where(F.col("n") > 1)
+        .select(*keys, "n", F.size("paths").cast("bigint").alias("n_paths"), "n_files", "paths")
     )
 
 
@@ -113,13 +112,10 @@ def future_timestamps(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
 
     One row per flagged ``(row, field)`` with ``seconds_ahead`` (null for
     ``st_mtime_zero``).  Rows of unlisted crawl files and null times are not
-    flagged.  The crawl-file listing is broadcast after a bounded row count.
+    flagged.
     """
-    written = bounded_broadcast(
-        crawl_files.select(
-            F.col("file_name").alias("source_file"),
-            F.unix_seconds(F.col("written_at")).alias("_written"),
-        )
+    written = crawl_files.select(
+        F.col("file_name").alias("source_file"), F.unix_seconds(F.col("written_at")).alias("_written")
     )
     rows = inv.join(written, "source_file", "inner")
     checks = F.array(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fsledger.functions.columns import null_extension_as_empty, rounded_units
-from fsledger.operators.lookup import bounded_broadcast
 from fsledger.schema import SOURCED_COLUMNS
 from fsledger.sources.crawl_text import as_sourced_inventory, parse_crawl_text
 
@@ -59,9 +58,7 @@ def drop_folder_inventory(
     arrived as text lines; rows of files the scan skips never count, while
     repeats, hard links and rescans all do.  A null extension becomes ``""``.
     """
-    chosen = bounded_broadcast(
-        select_crawl_files(listing).select(F.col("file_name").alias("source_file"))
-    )
+    chosen = select_crawl_files(listing).select(F.col("file_name").alias("source_file"))
     typed = typed_rows.join(chosen, "source_file", "left_semi").select(*SOURCED_COLUMNS)
     text_lines = raw_lines.join(
         chosen.withColumnRenamed("source_file", "file_name"), "file_name", "left_semi"

@@ -163,12 +163,12 @@ def most_duplicated_report(dups: DataFrame, limit: int = 100) -> DataFrame:
     return ranked_top(dups, order, limit)
 
 
-def _kept_copies(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per group, the copy that stays: smallest path, then smallest uid."""
+def _kept_copies(candidates: DataFrame) -> DataFrame:
+    """Per group of two or more, the copy that stays: smallest path, then smallest uid."""
     kept = candidates.groupBy(*KEY).agg(
-        F.min(F.struct("path", "uid")).alias("_kept")
+        F.count(F.lit(1)).alias("no"), F.min(F.struct("path", "uid")).alias("_kept")
     )
-    return kept.join(counts, KEY, "inner").select(
+    return kept.where(F.col("no") > 1).select(
         *KEY, "no", F.col("_kept.path").alias("kept_path"), F.col("_kept.uid").alias("kept_uid")
     )
 
@@ -186,7 +186,7 @@ def duplicate_waste_by_owner(
     to the reclaimable total.
     """
     candidates = duplicate_candidates(inv, min_bytes, exclude)
-    groups = _kept_copies(candidates, duplicate_counts(candidates))
+    groups = _kept_copies(candidates)
     per_owner = candidates.groupBy(*KEY, "uid").agg(F.count(F.lit(1)).alias("n"))
     extra = per_owner.join(groups, KEY, "inner").select(
         "uid",
@@ -217,7 +217,7 @@ def duplicate_hotspots(
     candidates = duplicate_candidates(inv, min_bytes, exclude).withColumn(
         "directory", directory_of("path")
     )
-    groups = _kept_copies(candidates, duplicate_counts(candidates)).withColumn(
+    groups = _kept_copies(candidates).withColumn(
         "kept_directory", directory_of("kept_path")
     )
     per_dir = candidates.groupBy(*KEY, "directory").agg(F.count(F.lit(1)).alias("n"))

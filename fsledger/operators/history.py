@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fsledger.functions.columns import age_days, null_extension_as_empty, rounded_units
 from fsledger.operators.folders import DEFAULT_THRESHOLD_GIB, folder_units
-from fsledger.operators.lookup import attach_name, bounded_broadcast
+from fsledger.operators.lookup import attach_name
 from fsledger.schema import FOLDER_COLUMNS, GIB, SOURCED_COLUMNS
 
 _OLDEST = -(2**63)
@@ -20,9 +20,7 @@ ENTRY_KEY = ["st_dev", "inode", "path"]
 
 
 def _crawl_times(crawl_files: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        crawl_files.select(F.col("file_name").alias("source_file"), "written_at")
-    )
+    return crawl_files.select(F.col("file_name").alias("source_file"), "written_at")
 
 
 def _with_crawl_time(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
@@ -124,15 +122,15 @@ def folder_history_upsert(history: DataFrame, current: DataFrame) -> DataFrame:
     and ``origin = 'crawl'``; other paths keep their latest stored row with
     ``origin = 'stored'``.  Unit columns are recomputed from the byte counts.
     """
-    base = ["path", "uid", "gid", "st_atime", "st_mtime", "pw_fcount", "pw_dirsum"]
-    crawled = current.select(*base, F.col("written_at").alias("imported_at"), F.lit("crawl").alias("origin"))
-    kept = (
-        previous_folders(history)
-        .join(current.select("path"), "path", "left_anti")
-        .select(*base, "imported_at", F.lit("stored").alias("origin"))
+    base = ["uid", "gid", "st_atime", "st_mtime", "pw_fcount", "pw_dirsum"]
+    crawled = current.select(
+        "path", F.struct(*base, F.col("written_at").alias("imported_at"), F.lit("crawl").alias("origin")).alias("_crawled")
+    )
+    stored = previous_folders(history).select(
+        "path", F.struct(*base, "imported_at", F.lit("stored").alias("origin")).alias("_stored")
     )
-    merged = crawled.unionByName(kept)
-    return folder_units(merged).select(*FOLDER_COLUMNS, "imported_at", "origin")
+    merged = stored.join(crawled, "path", "full_outer").select("path", F.coalesce("_crawled", "_stored").alias("_row"))
+    return folder_units(merged.select("path", "_row.*")).select(*FOLDER_COLUMNS, "imported_at", "origin")
 
 
 def folder_growth(history: DataFrame, current: DataFrame) -> DataFrame:

@@ -1,24 +1,13 @@
-"""Join helpers: id-to-name lookups and size-checked broadcasts."""
+"""Join helpers: id-to-name lookups and ranked tops.
+
+Lookups carry no broadcast hint: Spark broadcasts a side by its size in bytes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when a bounded count shows it has at most
-# this many rows; otherwise the join stays a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def names_by_id(directory: DataFrame) -> DataFrame:
     """One name per id: the smallest in binary order, used verbatim."""
@@ -32,9 +21,7 @@ def attach_name(
 
     The directory is first reduced to one name per id, so rows never multiply.
     """
-    names = bounded_broadcast(
-        names_by_id(directory).select(F.col("id").alias("_lookup_id"), F.col("name").alias("_lookup_name"))
-    )
+    names = names_by_id(directory).select(F.col("id").alias("_lookup_id"), F.col("name").alias("_lookup_name"))
     joined = df.join(names, F.col(id_col) == F.col("_lookup_id"), "left")
     return joined.withColumn(
         out_col, F.coalesce(F.col("_lookup_name"), F.col(id_col).cast("string"))

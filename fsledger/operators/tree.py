@@ -91,13 +91,15 @@ def rebuild_paths(inv: DataFrame) -> DataFrame:
     followed.  Entries on a loop get null ``rebuilt`` and ``hops``.
     """
     entries = inv.groupBy(*KEY).agg(
-        F.min("parent_inode").alias("parent_inode"), F.min("depth").alias("depth")
+        F.min("parent_inode").alias("parent_inode"), F.min("depth").alias("depth"),
+        (F.max("pw_fcount") >= 0).alias("is_directory"),
     )
     linked = entries.join(_parents(inv), GROUP + ["parent_inode"], "left")
     is_top = (F.col("parent_inode") == 0) | F.col("parent_path").isNull()
     state = linked.select(
         *KEY,
         "depth",
+        "is_directory",
         F.when(is_top, F.lit(None)).otherwise(F.col("parent_inode")).alias("a_inode"),
         F.when(is_top, F.lit(None)).otherwise(F.col("parent_path")).alias("a_path"),
         F.when(is_top, F.col("path")).otherwise(F.concat(F.lit("/"), base_name("path"))).alias("text"),
@@ -114,13 +116,25 @@ def rebuild_paths(inv: DataFrame) -> DataFrame:
             (F.col("hops") + F.col("s_hops")).alias("hops"),
         )
 
-    resolved, looping = _pointer_jump(state, step)
-    done = resolved.select(*KEY, "depth", "hops", F.col("text").alias("rebuilt"))
+    # Only directories are walked; every file then takes the path of its directory.
+    checkpoint_dir(inv.sparkSession)
+    state = state.checkpoint()
+    resolved, looping = _pointer_jump(state.where("is_directory").drop("is_directory"), step)
     loops = looping.select(
         *KEY, "depth", F.lit(None).cast("bigint").alias("hops"), F.lit(None).cast("string").alias("rebuilt")
     )
-    out = done.unionByName(loops)
-    return out.select(
+    directories = resolved.select(*KEY, "depth", "hops", F.col("text").alias("rebuilt")).unionByName(loops)
+    above = resolved.select(
+        *GROUP, F.col("inode").alias("a_inode"), F.col("path").alias("a_path"),
+        F.col("hops").alias("_hops"), F.col("text").alias("_text"),
+    )
+    is_top = F.col("a_inode").isNull()
+    files = state.where(~F.col("is_directory")).join(above, GROUP + ["a_inode", "a_path"], "left").select(
+        *KEY, "depth",
+        F.when(is_top, F.col("hops")).otherwise(F.col("hops") + F.col("_hops")).alias("hops"),
+        F.when(is_top, F.col("text")).otherwise(F.concat("_text", "text")).alias("rebuilt"),
+    )
+    return directories.unionByName(files).select(
         *KEY, "depth", "hops", "rebuilt",
         F.coalesce(F.col("rebuilt") == F.col("path"), F.lit(False)).alias("consistent"),
     )

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fsledger.operators.filters import populated_folders
 from fsledger.operators.folders import folder_units
-from fsledger.operators.lookup import bounded_broadcast
 from fsledger.schema import FOLDER_COLUMNS, SOURCED_COLUMNS
 
 
@@ -51,40 +50,44 @@ def resumable_import(
     crawl_files: DataFrame,
     dst: str,
     max_files: int | None = None,
+    files_per_commit: int = 100,
 ) -> DataFrame:
     """Import the typed crawl files into a folder table that survives restarts.
 
-    Files are taken in ``written_at`` order; committed files are skipped.
-    ``max_files`` bounds how many files this run commits, which lets a caller
-    stop early and resume later.  The run's file list is written first, so the
-    rows and the commit records it produces name the same files even if the
-    listing changes meanwhile.  Returns the committed rows: the folder-table
-    columns plus ``source_file``.
+    Files are taken in ``written_at`` order and committed ``files_per_commit``
+    at a time, so a run that stops keeps all but its last few files; committed
+    files are skipped.  ``max_files`` bounds how many files this run commits.
+    The run's file list is written first, so a listing that changes meanwhile
+    does no harm.  Returns the committed rows: the folder-table columns plus
+    ``source_file``.
     """
     spark = inv.sparkSession
-    rows_dst = f"{dst}/rows"
     log_dst = f"{dst}/commits"
     batch_dst = f"{dst}/batches/{uuid.uuid4().hex}"
     pending = crawl_files.where(F.col("delivered_as") == "typed").select("file_name", "written_at")
     if _exists(spark, log_dst):
         committed = spark.read.parquet(log_dst).select("file_name")
         pending = pending.join(committed, "file_name", "left_anti")
-    ordered = pending.orderBy(F.col("written_at").asc_nulls_first(), "file_name")
+    place = F.row_number().over(Window.orderBy(F.col("written_at").asc_nulls_first(), "file_name")) - 1
+    numbered = pending.withColumn("place", place)
     if max_files is not None:
-        ordered = ordered.limit(int(max_files))
-    ordered.select("file_name", "written_at").write.parquet(batch_dst)
-    batch = spark.read.parquet(batch_dst)
-    chosen = bounded_broadcast(batch.select(F.col("file_name").alias("source_file")))
-    rows = populated_folders(inv).join(chosen, "source_file", "left_semi")
-    (
-        folder_units(rows.select(*FOLDER_COLUMNS[:7], "source_file"))
-        .select(*FOLDER_COLUMNS, "source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(rows_dst)
-    )
-    batch.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log_dst)
+        numbered = numbered.where(F.col("place") < int(max_files))
+    numbered.write.parquet(batch_dst)
+    listed = spark.read.parquet(batch_dst)
+    for start in range(0, listed.count(), files_per_commit):
+        batch = listed.where(F.col("place").between(start, start + files_per_commit - 1)).drop("place")
+        # At most files_per_commit names; as a plain filter they reach the scan.
+        names = [r.file_name for r in batch.select("file_name").collect()]
+        rows = populated_folders(inv).where(F.col("source_file").isin(names))
+        (
+            folder_units(rows.select(*FOLDER_COLUMNS[:7], "source_file"))
+            .select(*FOLDER_COLUMNS, "source_file")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file")
+            .parquet(f"{dst}/rows")
+        )
+        batch.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log_dst)
     return committed_rows(spark, dst)
 
 

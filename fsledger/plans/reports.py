@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fsledger.functions.columns import base_name, legacy_name_key
-from fsledger.operators import audit, changes, duplicates, filters, folders, history, owners, tree, trees, usage
+from fsledger.operators import audit, changes, duplicates, filters, folders, growth, history, owners, tree, trees, usage
 from fsledger.operators.crawls import ingest_manifest as _ingest_manifest
 from fsledger.operators.crawls import select_crawl_files as _select_crawl_files
 from fsledger.plans.tables import REPORT_AS_OF, InventoryTables
@@ -388,3 +388,16 @@ def exposed_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owner, the files that every account can read or overwrite."""
     t = _t(spark, tables_dir)
     return trees.exposed_data(history.latest_inventory(t.entries(), t.crawl_files()), t.users())
+
+
+def growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current folder's direct bytes ninety days ahead."""
+    t = _t(spark, tables_dir)
+    return growth.growth_forecast(t.folder_history(), history.current_folders(t.entries(), t.crawl_files()))
+
+
+def anomalous_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folders that grew or shrank unusually for their owner and file types."""
+    t = _t(spark, tables_dir)
+    latest = history.latest_entries(t.entries(), t.crawl_files())
+    return growth.anomalous_growth(t.folder_history(), history.folders_from_latest(latest), latest)

@@ -20,7 +20,6 @@ from fsledger.operators.duplicates import KEY as DUPLICATE_KEY
 from fsledger.operators.duplicates import duplicate_candidates
 from fsledger.operators.filters import nonempty_entries
 from fsledger.operators.history import ENTRY_KEY, latest_entries
-from fsledger.operators.lookup import bounded_broadcast
 from fsledger.schema import GIB, SOURCED_INVENTORY
 
 
@@ -72,7 +71,7 @@ def hotspot_alert_updates(
     the smallest file name on ties and that file's largest ``pw_dirsum``.  A
     file arriving late with an earlier time corrects the alert.
     """
-    listing = bounded_broadcast(crawl_files.select(F.col("file_name").alias("source_file"), "written_at"))
+    listing = crawl_files.select(F.col("file_name").alias("source_file"), "written_at")
     hits = rows.where(
         (F.col("pw_fcount") > 0) & (F.col("pw_dirsum") >= F.lit(int(threshold_gib) * GIB))
     ).join(listing, "source_file", "inner")
