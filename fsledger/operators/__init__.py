@@ -11,5 +11,8 @@ Modules:
 * :mod:`~fsledger.operators.audit` - repeats, inode clashes, orphans, rule checks
 * :mod:`~fsledger.operators.tree` - walks along parent links
 * :mod:`~fsledger.operators.crawls` - the crawl drop folder and its import log
-* :mod:`~fsledger.operators.profiles` - forecasts, scores and owner profiles
+* :mod:`~fsledger.operators.trees` - archivable trees and exposed files, by path
+* :mod:`~fsledger.operators.changes` - what changed between the last two crawls
+* :mod:`~fsledger.operators.growth` - forecasts and unusual growth
+* :mod:`~fsledger.operators.lookup` - id-to-name joins and ranked tops
 """
