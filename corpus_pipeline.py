@@ -14,14 +14,14 @@ from fsledger.llm import language, mixing, outliers, packing, simhash
 from fsledger.llm.common import stored, table
 from fsledger.llm.tokens import vocabulary
 
-#: A text that needs over so many times the usual phrases is in none of the languages.
-MOST_PHRASES = 3.0
+#: A text of which less than this share reads like a learned language is in none of them.
+LEAST_KNOWN = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops texts in none of the languages that the table names; a missing language is filled in."""
     found = language.identified(docs, language.learn(docs))
-    known = found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.ratio") <= MOST_PHRASES))
+    known = found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.known") >= LEAST_KNOWN))
     return known.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
 
 

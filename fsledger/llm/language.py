@@ -6,6 +6,9 @@ holds, one after the other.  The better the sample's language fits, the longer
 the phrases are and the fewer are needed.  Their number is divided by what the
 language's own texts of this length need; the language with the smallest ratio
 wins.
+
+A text in none of the languages has a smallest ratio too.  So its short parts are
+compared, one by one, with parts of each language's own texts.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Phrases also end after so many bytes, so that all blocks of many texts are read side by side.
 BLOCK = 512
+#: Bytes of a part, about a sentence; a block holds a whole number of them.
+PART = 64
 #: So many bytes of text are read at once.
 AT_ONCE = 1 << 22
 NO_LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256))
@@ -90,47 +95,60 @@ class PhraseTable:
         return cls(codes, width, steps.astype(np.int32).ravel())
 
     def phrases(self, blocks: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """Phrases of each column of ``blocks`` (bytes); ``inside`` says which bytes are text."""
+        """Phrases of each column of ``blocks`` (bytes), by the part they end in; ``inside`` says which bytes are text."""
         coded = np.where(inside, self.codes[blocks], 0)
-        state, found = np.zeros(blocks.shape[1], np.int32), np.zeros(blocks.shape[1], np.int32)
-        for row in (*coded, 0):
+        state, found = np.zeros(blocks.shape[1], np.int32), np.zeros((BLOCK // PART, blocks.shape[1]), np.int32)
+        for at, row in enumerate((*coded, 0)):
             step = self.steps[state + row]
-            found += step & 3
+            found[max(at - 1, 0) // PART] += step & 3
             state = step >> 2
         return found
 
 
 @dataclass
 class LanguageModel:
-    """By language, its phrase table and the phrases its own texts need for a byte."""
+    """By language, its phrase table, the phrases its own texts need for a byte, and the most that a part of them may need."""
 
     tables: dict[str, PhraseTable]
     usual: dict[str, float]
+    most: dict[str, float]
 
     @classmethod
-    def fit(cls, texts: dict[str, list[bytes]], sample_bytes: int) -> LanguageModel:
-        """Every second text goes into the automaton, up to ``sample_bytes``; the others show what is usual."""
-        model = cls({}, {})
+    def fit(cls, texts: dict[str, list[bytes]], sample_bytes: int, usual_parts: float = 0.95, margin: float = 1.4) -> LanguageModel:
+        """Every second text goes into the automaton, up to ``sample_bytes``; the others show what is usual.
+
+        A single text is halved for this.  ``most`` is ``margin`` times what the share ``usual_parts`` of the others' parts keeps to.
+        """
+        model = cls({}, {}, {})
         for lang, own in sorted(texts.items()):
+            if len(own) == 1:
+                own = [own[0][: -(-len(own[0]) // 2)], own[0][len(own[0]) // 2 :]]
             model.tables[lang] = PhraseTable.of(b" ".join(own[::2])[:sample_bytes])
-            others = own[1::2] or own
-            found = count_phrases(others, [model.tables[lang]])[:, 0]
-            model.usual[lang] = max(found.sum() / max(1, sum(map(len, others))), 1e-9)
+            _, size, found = count_by_part(own[1::2], [model.tables[lang]])
+            model.usual[lang] = max(found.sum() / max(1, size.sum()), 1e-9)
+            whole = size == size.max(initial=0)
+            model.most[lang] = margin * float(np.quantile((found[whole, 0] - 1) / size[whole], usual_parts))
         return model
 
-    def ratios(self, texts: list[bytes]) -> np.ndarray:
-        """By text and language, its phrases as a multiple of the usual number."""
-        found = count_phrases(texts, list(self.tables.values()))
-        size = np.fromiter(map(len, texts), float, len(texts))[:, None]
-        return found / np.maximum(size, 1) / np.array(list(self.usual.values()))
+    def compared(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """By text and language, its phrases as a multiple of the usual number; and by text, the share
+        of it whose parts need no more phrases than parts of some language may.
 
+        One phrase more is allowed, as the end of a part cuts one off: this matters in very short texts.
+        """
+        owner, size, found = count_by_part(texts, list(self.tables.values()))
+        whole = np.maximum(np.fromiter(map(len, texts), float, len(texts)), 1)
+        known = (found - 1 <= size[:, None] * np.array(list(self.most.values())) + 1e-9).any(axis=1)
+        ratios = sum_by_text(owner, found, len(texts)) / whole[:, None] / np.array(list(self.usual.values()))
+        return ratios, np.bincount(owner, size * known, len(texts)) / whole
 
-def count_phrases(texts: list[bytes], tables: list[PhraseTable]) -> np.ndarray:
-    """By text and table, how many phrases the whole text needs."""
+
+def count_by_part(texts: list[bytes], tables: list[PhraseTable]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every part: the number of its text, its bytes, and by table how many phrases end in it."""
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     blocks = -(-size // BLOCK)
     owner = np.repeat(np.arange(len(texts)), blocks)
-    out = np.zeros((len(texts), len(tables)), np.int64)
+    out = np.zeros((len(owner), BLOCK // PART, len(tables)), np.int32)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     filled = np.minimum(size[owner] - nth * BLOCK, BLOCK)
     start = np.repeat(np.cumsum(size) - size, blocks) + nth * BLOCK
@@ -140,10 +158,24 @@ def count_phrases(texts: list[bytes], tables: list[PhraseTable]) -> np.ndarray:
         places = np.arange(int(filled[some].max(initial=0)))[:, None]
         read, inside = joined[start[some] + places], places < filled[some]
         for i, table in enumerate(tables):
-            np.add.at(out[:, i], owner[some], table.phrases(read, inside))
+            out[some, :, i] = table.phrases(read, inside).T
+    parts = np.clip(filled[:, None] - np.arange(0, BLOCK, PART), 0, PART)
+    used = parts > 0
+    return np.repeat(owner, used.sum(axis=1)), parts[used], out[used]
+
+
+def sum_by_text(owner: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
+    out = np.zeros((texts, found.shape[1]), np.int64)
+    np.add.at(out, owner, found)
     return out
 
 
+def count_phrases(texts: list[bytes], tables: list[PhraseTable]) -> np.ndarray:
+    """By text and table, how many phrases the whole text needs."""
+    owner, _, found = count_by_part(texts, tables)
+    return sum_by_text(owner, found, len(texts))
+
+
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_texts: int = 120, sample_bytes: int = 30_000) -> LanguageModel:
     """A model from at most ``sample_texts`` different texts of each language in ``labelled``.
 
@@ -165,40 +197,45 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
 
 
 def identified(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``documents`` with a struct ``language`` of ``lang``, ``score`` and ``ratio``.
+    """``documents`` with a struct ``language`` of ``lang``, ``score``, ``ratio`` and ``known``.
 
     ``score`` is how much fewer phrases (0 to 1) the language needs than the
     second best.  ``ratio`` is 1 for usual texts of the language and higher for
-    others.  A null text, or one without a letter, is ``und`` with score 0 and
-    no ratio, as is every text where nothing was learned.
+    others.  ``known`` is the share of the text that reads like any of the
+    learned languages: near 1 also where a text mixes them, near 0 for a text
+    in none of them.  A null text, or one without a letter, is ``und`` with
+    score and share 0 and no ratio, as is every text where nothing was learned.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [*model.tables, UNKNOWN]
 
-    def ratios_of(texts: pa.Array) -> np.ndarray:
-        """By text and language; -1 where there is no letter.  Texts are unpacked a few at a time."""
-        out, found, size = [np.zeros((0, len(names) - 1))], [], 0
+    def compared(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ratios by text and language, -1 where there is no letter; and known shares.  Texts are unpacked a few at a time."""
+        out, shares, found, size = [np.zeros((0, len(names) - 1))], [np.zeros(0)], [], 0
         for i, value in enumerate(texts, 1):
             text_ = value.as_py()
             found.append(letters(text_) if text_ and any(map(str.isalpha, text_)) else b"")
             size += len(found[-1])
             if size > AT_ONCE or i == len(texts):
-                out.append(np.where([[not f] for f in found], -1, shared.value.ratios(found)) if len(names) > 1 else np.zeros((len(found), 0)))
+                ratios, known = shared.value.compared(found) if len(names) > 1 else (np.zeros((len(found), 0)), np.zeros(len(found)))
+                out.append(np.where([[not f] for f in found], -1, ratios))
+                shares.append(known)
                 found, size = [], 0
-        return np.concatenate(out)
+        return np.concatenate(out), np.concatenate(shares)
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ratios = ratios_of(batch)
+            ratios, known = compared(batch)
             ranked = np.sort(np.concatenate([ratios, np.full((len(batch), 2), np.inf)], axis=1), axis=1)
             none = (ranked[:, 0] < 0) | np.isinf(ranked[:, 0])
             best = np.where(none, len(names) - 1, ratios.argmin(axis=1) if ratios.shape[1] else 0)
             with np.errstate(invalid="ignore", divide="ignore"):
                 score = np.where(none, 0.0, 1 - ranked[:, 0] / ranked[:, 1])
             yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()).take(pa.array(best)), pa.array(score), pa.array(ranked[:, 0], mask=none)], ["lang", "score", "ratio"]
+                [pa.array(names, pa.string()).take(pa.array(best)), pa.array(score), pa.array(ranked[:, 0], mask=none), pa.array(known)],
+                ["lang", "score", "ratio", "known"],
             )
 
     # Called nondeterministic, so that a later filter doesn't have every text read twice.
-    found = F.arrow_udf(identify, "lang string, score double, ratio double").asNondeterministic()
+    found = F.arrow_udf(identify, "lang string, score double, ratio double, known double").asNondeterministic()
     return documents.withColumn("language", found(F.col(text)))

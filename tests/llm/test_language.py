@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+import corpus_pipeline
 from fsledger.llm import language
 
 
@@ -55,3 +56,26 @@ def test_nothing_learned(spark):
     model = language.learn(empty)
     assert language.identified(spark.createDataFrame([("text",)], "text string"), model).first().language.lang == "und"
     assert language.identified(empty, model).count() == 0
+
+
+def test_texts_in_no_learned_language(spark):
+    """Three invented languages with letters in common; one is left out of learning, and one text mixes the others."""
+    random = np.random.default_rng(9)
+    syllables = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["kol", "ami", "tun", "elo"], "cc": ["lak", "oti", "mun", "eka", "ilt"]}
+    text = lambda lang, n: " ".join("".join(random.choice(syllables[lang], 3)) for _ in range(n))
+    rows = [(f"{lang}{i}", text(lang, 80), lang, "web") for lang in ("aa", "bb") for i in range(40)]
+    new = [(f"new {lang}{n}", text(lang, n), None, "web") for lang in syllables for n in (1, 20, 300)]
+    mixed = [("mixed", ". ".join(text(lang, 25) for lang in ("aa", "bb") * 4), None, "web")]
+    frame = spark.createDataFrame(rows + new + mixed, "doc_id string, text string, lang string, source string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, frame, "").collect()}
+    assert {"new cc20", "new cc300"}.isdisjoint(got)
+    assert {r[0] for r in rows + mixed} | {f"new {lang}{n}" for lang in ("aa", "bb") for n in (1, 20, 300)} <= set(got)
+    assert all(got[f"new {lang}{n}"] == lang for lang in ("aa", "bb") for n in (20, 300))
+
+
+def test_language_with_one_text():
+    random = np.random.default_rng(10)
+    text = lambda letters: " ".join("".join(random.choice(list(letters), 2)) for _ in range(900)).encode()
+    model = language.LanguageModel.fit({"aa": [text("abcd")], "bb": [text("efgh"), text("efgh")]}, 30_000)
+    ratios, known = model.compared([text("abcd"), text("ijkl")])
+    assert ratios[0].argmin() == 0 and known[0] > 0.9 and known[1] < 0.1
