@@ -7,6 +7,10 @@ minority of junk looks like.  It is found by concentration steps: starting from
 medians, the rows nearest to the centre give the next centre and covariance.
 Texts whose Mahalanobis distance from the centre is beyond the limit go.
 
+Few rows say little about their spread.  So the estimate of each pair is blended
+with its language's, and that with the estimate of all texts; the more rows, the
+more their own estimate counts.
+
 All steps are native aggregations over a narrow stored table; no step gathers
 the rows of a group.
 """
@@ -25,6 +29,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: By part of the vector, the spread that says nothing: it is added to what a source shows.
 NOISE = {"word_length": 0.06, "symbols": 0.03, "repeated_lines": 0.06, "repeated_words": 0.12}
 PARTS = list(NOISE)
+ALL = "all"
 LOWER = [(i, j) for i in range(len(PARTS)) for j in range(i + 1)]  # of a symmetric matrix
 
 
@@ -63,16 +68,6 @@ def failed_limits(least_words: int = 50, most_repeated: int = 50) -> Column:
     return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
 
 
-def cell_names(rows: DataFrame, least_rows: int) -> DataFrame:
-    """By ``key`` (language and source) its ``cell``: keys with few rows share one by language, or one for all."""
-    keys = rows.groupBy("key").agg(F.first("lang").alias("lang"), F.count("*").alias("many"))
-    own = F.col("many") >= least_rows
-    shared = keys.groupBy(F.col("lang").alias("of_lang")).agg(F.sum(F.when(own, 0).otherwise(F.col("many"))).alias("left_over"))
-    return keys.join(shared, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        "key", F.when(own, F.col("key")).when(F.col("left_over") >= least_rows, F.concat(F.lit("rest of "), F.to_json(F.struct("lang")))).otherwise("rest").alias("cell")
-    )
-
-
 def squared_distance() -> Column:
     """Mahalanobis distance squared, from the columns of an estimate (see ``estimates``)."""
     whitened: list[Column] = []
@@ -82,19 +77,45 @@ def squared_distance() -> Column:
     return sum((y * y for y in whitened), F.lit(0.0))
 
 
-def estimates(rows: DataFrame, factor: float) -> DataFrame:
-    """By cell: the centre, and the triangular root (Cholesky) of the covariance with noise added."""
-    means = [F.avg(p).alias(f"centre_{i}") for i, p in enumerate(PARTS)]
-    covariances = [F.covar_pop(PARTS[i], PARTS[j]).alias(f"covariance_{i}_{j}") for i, j in LOWER]
-    out = rows.groupBy("cell").agg(*means, *covariances)
+def with_roots(out: DataFrame, noise: list[float]) -> DataFrame:
+    """``out`` with the triangular root (Cholesky) of its covariance plus ``noise`` squared, in place of the covariance."""
     for i, j in LOWER:
-        value = F.col(f"covariance_{i}_{j}") * factor - sum((F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}") for k in range(j)), F.lit(0.0))
+        value = F.col(f"covariance_{i}_{j}") - sum((F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}") for k in range(j)), F.lit(0.0))
         # Noise bounds each diagonal value from below, but for rounding.
-        root = F.sqrt(F.greatest(value, F.lit(0.0)) + NOISE[PARTS[i]] ** 2) if i == j else value / F.col(f"root_{j}_{j}")
+        root = F.sqrt(F.greatest(value, F.lit(0.0)) + noise[i] ** 2) if i == j else value / F.col(f"root_{j}_{j}")
         out = out.withColumn(f"root_{i}_{j}", root)
     return out.drop(*(f"covariance_{i}_{j}" for i, j in LOWER))
 
 
+def estimates(rows: DataFrame, factor: float) -> DataFrame:
+    """By cell: how many rows, their centre, and the root of their covariance with noise added."""
+    means = [F.avg(p).alias(f"centre_{i}") for i, p in enumerate(PARTS)]
+    covariances = [(F.covar_pop(PARTS[i], PARTS[j]) * factor).alias(f"covariance_{i}_{j}") for i, j in LOWER]
+    return with_roots(rows.groupBy("cell").agg(F.count("*").alias("many"), *means, *covariances), list(NOISE.values()))
+
+
+def blended(own: DataFrame, wider: DataFrame, steady_rows: int) -> DataFrame:
+    """The estimates ``own``, each mixed with that of the cell ``within`` which it lies, from ``wider``.
+
+    The wider one counts like ``steady_rows`` rows, and a single row has no say
+    against it.  The result is the centre and covariance of both groups taken
+    together, so it also spans the way from one centre to the other: rows that
+    agree with each other are no outliers for being unlike the rest.
+    """
+    share = (F.col("many") - 1) / (F.col("many") - 1 + steady_rows)
+    values = [*(f"centre_{i}" for i in range(len(PARTS))), *(f"root_{i}_{j}" for i, j in LOWER)]
+    both = own.join(wider.select(F.col("cell").alias("within"), *(F.col(v).alias(f"wider_{v}") for v in values)), "within")
+    apart = [F.col(f"centre_{i}") - F.col(f"wider_centre_{i}") for i in range(len(PARTS))]
+
+    def covariance(i: int, j: int) -> Column:
+        inner, outer = (sum((F.col(f"{of}root_{i}_{k}") * F.col(f"{of}root_{j}_{k}") for k in range(j + 1)), F.lit(0.0)) for of in ("", "wider_"))
+        return share * inner + (1 - share) * outer + share * (1 - share) * apart[i] * apart[j]
+
+    centres = [(F.col(f"wider_centre_{i}") + share * apart[i]).alias(f"centre_{i}") for i in range(len(PARTS))]
+    mixed = both.select("cell", *centres, *(covariance(i, j).alias(f"covariance_{i}_{j}") for i, j in LOWER))
+    return with_roots(mixed, [0.0] * len(PARTS))  # both have their noise
+
+
 def first_estimates(rows: DataFrame) -> DataFrame:
     """By cell: medians, and spreads from the distance between the quartiles."""
     quartiles = rows.groupBy("cell").agg(*(F.percentile_approx(p, [0.25, 0.5, 0.75]).alias(p) for p in PARTS))
@@ -120,13 +141,14 @@ def minimum_covariance(rows: DataFrame, nearest: float = 0.75, steps: int = 4, r
 
 def judged(
     documents: DataFrame, keep: list[str], text: str = "text", lang: str = "lang", source: str = "source",
-    outlying: float = 1e-6, least_rows: int = 100,
+    outlying: float = 1e-6, steady_rows: int = 30,
 ) -> DataFrame:
     """``document`` (a struct of the columns ``keep``), the counts of
     ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     ``outlying`` is the share of normal rows that the limit on the distance
-    would reject.  Texts that fail the fixed limits, as null and blank ones do,
+    would reject.  The estimate of a wider group counts like ``steady_rows`` rows
+    of a narrower one (see ``blended``).  Texts that fail the fixed limits, as null and blank ones do,
     have no distance and don't shape the estimates.  Null languages and sources
     are values of their own.  Repeated rows are judged alike and all returned.
     """
@@ -134,9 +156,14 @@ def judged(
     kept = [F.struct(*(F.col(f"`{c}`") for c in keep)).alias("document"), F.col(lang).alias("lang"), key.alias("key")]
     counted = stored(text_statistics(documents, text, kept).withColumn("base_failed", failed_limits()), "counts")
     sound = counted.where("not base_failed")
-    cells = stored(cell_names(sound, least_rows), "cells")
-    rows = stored(sound.join(cells, "key").select("cell", *(v.alias(n) for n, v in vector().items())), "vectors")
-    by_key = stored(cells.join(minimum_covariance(rows), "cell").drop("cell"), "spread-by-source")  # small, and known to be
+    of_lang = F.concat(F.lit("all of "), F.to_json(F.struct("lang"))).alias("of_lang")
+    rows = stored(sound.select("key", of_lang, *(v.alias(n) for n, v in vector().items())), "vectors")
+    found = minimum_covariance(rows.select(F.explode(F.array("key", "of_lang", F.lit(ALL))).alias("cell"), *PARTS))
+    keys = stored(rows.select(F.col("key").alias("cell"), F.col("of_lang").alias("within")).distinct(), "keys")
+    languages = keys.select(F.col("within").alias("cell"), F.lit(ALL).alias("within")).distinct()
+    by_lang = stored(blended(found.join(languages, "cell"), found, steady_rows), "spread-by-language")
+    by_key = blended(found.join(keys, "cell"), by_lang, steady_rows).withColumnRenamed("cell", "key")
+    by_key = stored(by_key, "spread-by-source")  # small, and known to be
     limit = chi_squared_quantile(1 - outlying, len(PARTS))
     measured = counted.join(by_key, "key", "left").withColumns({n: F.when(~F.col("base_failed"), v) for n, v in vector().items()})
     return measured.withColumn("distance", F.sqrt(squared_distance())).select(

@@ -50,6 +50,20 @@ def test_outliers_go(spark):
     assert outliers.judged(frame.limit(0), ["doc_id"]).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    """Thirty plain sources with some junk, and small ones whose texts are all full of symbols, as code is."""
+    random = np.random.default_rng(11)
+    word = lambda: "".join(random.choice(list("abcdefghij"), random.integers(3, 8)))
+    text = lambda mark="": " ".join(word() + mark for _ in range(80))
+    rows = [(f"plain {s} {i}", text(), "x", f"s{s}") for s in range(30) for i in range(20)]
+    rows += [(f"junk {s}", text("%%"), "x", f"s{s}") for s in range(0, 30, 3)]
+    rows += [(f"code {n} {i}", text("%%"), "x", f"code{n}") for n in (3, 12, 40) for i in range(n)]
+    rows += [("alone", text("%%"), "x", "one text")]
+    frame = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
+    got = {r.document.doc_id for r in outliers.judged(frame, ["doc_id"]).where("kept").collect()}
+    assert got == {r[0] for r in rows if r[0].startswith(("plain", "code"))}
+
+
 def test_distribution():
     assert abs(outliers.chi_squared_quantile(0.95, 4) - 9.4877) < 1e-3
     assert 1 < outliers.spread_factor(0.975) < outliers.spread_factor(0.5)
