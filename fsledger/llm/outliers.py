@@ -27,7 +27,9 @@ from fsledger.llm.statistics import text_statistics
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: By part of the vector, the spread that says nothing: it is added to what a source shows.
-NOISE = {"word_length": 0.06, "symbols": 0.03, "repeated_lines": 0.06, "repeated_words": 0.12}
+NOISE = {"word_length": 0.06, "symbols": 0.03, "repeated_lines": 0.06, "repeated_words": 0.05}
+#: Variance of the share of repeated words in a text of one word; it shrinks with the number of words.
+REPEATED_BY_CHANCE = 0.6
 PARTS = list(NOISE)
 ALL = "all"
 LOWER = [(i, j) for i in range(len(PARTS)) for j in range(i + 1)]  # of a symmetric matrix
@@ -69,11 +71,17 @@ def failed_limits(least_words: int = 50, most_repeated: int = 50) -> Column:
 
 
 def squared_distance() -> Column:
-    """Mahalanobis distance squared, from the columns of an estimate (see ``estimates``)."""
+    """Mahalanobis distance squared, from ``n_words`` and the columns of an estimate (see ``estimates``).
+
+    In a short text one repeated run is a large share, so the last part has more room there.
+    """
     whitened: list[Column] = []
     for i, part in enumerate(PARTS):
         inner = sum((F.col(f"root_{i}_{j}") * whitened[j] for j in range(i)), F.lit(0.0))
-        whitened.append((F.col(part) - F.col(f"centre_{i}") - inner) / F.col(f"root_{i}_{i}"))
+        root = F.col(f"root_{i}_{i}")
+        if part == "repeated_words":  # the last one, so that no other root depends on its variance
+            root = F.sqrt(root * root + REPEATED_BY_CHANCE / F.greatest("n_words", F.lit(1)))
+        whitened.append((F.col(part) - F.col(f"centre_{i}") - inner) / root)
     return sum((y * y for y in whitened), F.lit(0.0))
 
 
@@ -157,8 +165,8 @@ def judged(
     counted = stored(text_statistics(documents, text, kept).withColumn("base_failed", failed_limits()), "counts")
     sound = counted.where("not base_failed")
     of_lang = F.concat(F.lit("all of "), F.to_json(F.struct("lang"))).alias("of_lang")
-    rows = stored(sound.select("key", of_lang, *(v.alias(n) for n, v in vector().items())), "vectors")
-    found = minimum_covariance(rows.select(F.explode(F.array("key", "of_lang", F.lit(ALL))).alias("cell"), *PARTS))
+    rows = stored(sound.select("key", of_lang, "n_words", *(v.alias(n) for n, v in vector().items())), "vectors")
+    found = minimum_covariance(rows.select(F.explode(F.array("key", "of_lang", F.lit(ALL))).alias("cell"), "n_words", *PARTS))
     keys = stored(rows.select(F.col("key").alias("cell"), F.col("of_lang").alias("within")).distinct(), "keys")
     languages = keys.select(F.col("within").alias("cell"), F.lit(ALL).alias("within")).distinct()
     by_lang = stored(blended(found.join(languages, "cell"), found, steady_rows), "spread-by-language")

@@ -64,6 +64,20 @@ def test_small_sources_are_judged_by_their_own_texts(spark):
     assert got == {r[0] for r in rows if r[0].startswith(("plain", "code"))}
 
 
+def test_long_repetitive_texts_go(spark):
+    """In a source without repetition: texts with over two fifths of their words in repeated runs."""
+    random = np.random.default_rng(12)
+    words = lambda n: ["".join(random.choice(list("abcdefghij"), random.integers(5, 9))) for _ in range(n)]
+    rows = [(f"plain {i}", words(300)) for i in range(150)]
+    for name, n in (("long", 2000), ("short", 60)):
+        run = words(n * 22 // 100)
+        rows.append((name, run + words(n - 2 * len(run)) + run))
+    frame = spark.createDataFrame([(i, " ".join(w), "x", "web") for i, w in rows], "doc_id string, text string, lang string, source string")
+    got = {r.document.doc_id: r for r in outliers.judged(frame, ["doc_id"]).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {"long"}
+
+
 def test_distribution():
     assert abs(outliers.chi_squared_quantile(0.95, 4) - 9.4877) < 1e-3
     assert 1 < outliers.spread_factor(0.975) < outliers.spread_factor(0.5)
