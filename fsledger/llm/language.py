@@ -180,11 +180,11 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
     """A model from at most ``sample_texts`` different texts of each language in ``labelled``.
 
     This bounds what the driver gathers; which texts are taken depends only on
-    their content.  Rows without a text or language teach nothing, nor do
-    sample texts of over 20 times ``sample_bytes``.
+    their content.  Of each, at most the first 20 times ``sample_bytes``
+    characters are read.  Rows without a text or language teach nothing.
     """
-    known = labelled.where(F.col(lang).isNotNull() & (F.col(text) != "") & (F.length(text) <= 20 * sample_bytes))
-    hashed = known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    known = labelled.where(F.col(lang).isNotNull() & (F.col(text) != ""))
+    hashed = known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.substring(text, 1, 20 * sample_bytes).alias("text"))
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = hashed.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_texts)
     rows = hashed.join(F.broadcast(chosen), ["lang", "hash"])  # at most sample_texts for each language

@@ -79,3 +79,12 @@ def test_language_with_one_text():
     model = language.LanguageModel.fit({"aa": [text("abcd")], "bb": [text("efgh"), text("efgh")]}, 30_000)
     ratios, known = model.compared([text("abcd"), text("ijkl")])
     assert ratios[0].argmin() == 0 and known[0] > 0.9 and known[1] < 0.1
+
+
+def test_language_of_long_texts_only(spark):
+    random = np.random.default_rng(13)
+    text = lambda letters, n: " ".join("".join(random.choice(list(letters), 4)) for _ in range(n))
+    known = [(text("abcd", 1000), "aa"), (text("abcd", 1000), "aa"), (text("efgh", 9000), "bb"), (text("efgh", 9000), "bb")]
+    model = language.learn(spark.createDataFrame(known, "text string, lang string"), sample_bytes=2000)
+    assert set(model.tables) == {"aa", "bb"}
+    assert language.identified(spark.createDataFrame([(text("efgh", 50),)], "text string"), model).first().language.lang == "bb"
