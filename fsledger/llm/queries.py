@@ -11,7 +11,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fsledger.llm import fingerprint, language, mixing, ngram_model, outliers, packing, rule_ensemble, simhash, warc
+from fsledger.llm import fill_in_middle, fingerprint, kd_shards, language, mixing, ngram_model, outliers, packing, rule_ensemble, simhash, warc, whitening
 from fsledger.llm.common import id_remainder, stored, table
 from fsledger.llm.successors import map_with_next
 from fsledger.llm.tokens import vocabulary
@@ -104,3 +104,25 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept as no outlier of its source."""
     return outliers.judged(table(spark, tables_dir, "documents"), ["doc_id"]).select("document.doc_id", *outliers.COUNTS, "base_failed", "kept", "distance")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    found = fill_in_middle.rearranged(table(spark, tables_dir, "documents"), ["doc_id"])
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("document.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, split by length, id, source and language."""
+    text = F.coalesce("text", F.lit(""))
+    metadata = [F.ln(kd_shards.size_of(text)), F.col("doc_id"), kd_shards.category(F.col("source")), kd_shards.category(F.col("lang"))]
+    keep = {"doc_id": F.col("doc_id"), "text_crc32": F.crc32(text.cast("binary"))}
+    found = kd_shards.sharded(table(spark, tables_dir, "documents"), keep, metadata, shards=16)
+    return found.select("document.doc_id", "size", "document.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the four directions in which embeddings vary most, in standard deviations."""
+    found = whitening.by_component(table(spark, tables_dir, "embeddings"), ["vec_id"])
+    return found.select("row.vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error")
