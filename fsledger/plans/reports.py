@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fsledger.functions.columns import base_name, legacy_name_key
-from fsledger.operators import audit, changes, duplicates, filters, folders, growth, history, owners, tree, trees, usage
+from fsledger.operators import archiving, audit, changes, duplicates, filters, folders, growth, history, overlap, owners, tree, trees, usage
 from fsledger.operators.crawls import ingest_manifest as _ingest_manifest
 from fsledger.operators.crawls import select_crawl_files as _select_crawl_files
 from fsledger.plans.tables import REPORT_AS_OF, InventoryTables
@@ -401,3 +401,37 @@ def anomalous_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     latest = history.latest_entries(t.entries(), t.crawl_files())
     return growth.anomalous_growth(t.folder_history(), history.folders_from_latest(latest), latest)
+
+
+# --- copies, moves and versions ------------------------------------------------
+
+def _current_files(t: InventoryTables) -> DataFrame:
+    return history.files_from_latest(history.latest_entries(t.entries(), t.crawl_files()))
+
+
+def folder_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folders that share files with others, each with the one it shares most with."""
+    return overlap.folder_overlap(_t(spark, tables_dir).entries())
+
+
+def copied_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole directory trees that exist more than once."""
+    t = _t(spark, tables_dir)
+    latest = history.latest_entries(t.entries(), t.crawl_files())
+    return overlap.copied_trees(latest.where("pw_fcount = -1"), history.folders_from_latest(latest))
+
+
+def moved_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories renamed or moved between the last two crawls of each tree."""
+    t = _t(spark, tables_dir)
+    return changes.moved_trees(t.entries(), t.crawl_files())
+
+
+def name_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that are numbered or dated versions of each other."""
+    return archiving.name_families(_current_files(_t(spark, tables_dir)))
+
+
+def archive_plan(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """The fewest folders that hold nine tenths of the bytes unaccessed for over a year."""
+    return archiving.archive_plan(_current_files(_t(spark, tables_dir)), as_of)
