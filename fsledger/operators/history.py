@@ -214,7 +214,7 @@ def files_from_latest(latest: DataFrame) -> DataFrame:
     Of several files with one path, that of the latest crawl counts, then the
     one with the largest inode and device.
     """
-    payload = ["st_size", "st_atime", "st_mtime", "uid", "extension"]
+    payload = ["st_size", "st_atime", "st_mtime", "st_ctime", "uid", "extension"]
     order = ["crawl_time", "source_file", "inode", "st_dev"]
     best = latest.where(F.col("pw_fcount") == -1).groupBy("path").agg(F.max(F.struct(*order, *payload)).alias("_b"))
     return best.select("path", *[F.col(f"_b.{c}").alias(c) for c in [*order[1:], *payload]])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fsledger.functions.columns import base_name, legacy_name_key
-from fsledger.operators import archiving, audit, changes, duplicates, filters, folders, growth, history, overlap, owners, tree, trees, usage
+from fsledger.operators import archiving, audit, changes, cold_files, duplicates, filters, folders, growth, history, overlap, owners, profiles, tree, trees, usage
 from fsledger.operators.crawls import ingest_manifest as _ingest_manifest
 from fsledger.operators.crawls import select_crawl_files as _select_crawl_files
 from fsledger.plans.tables import REPORT_AS_OF, InventoryTables
@@ -435,3 +435,25 @@ def name_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_plan(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_OF) -> DataFrame:
     """The fewest folders that hold nine tenths of the bytes unaccessed for over a year."""
     return archiving.archive_plan(_current_files(_t(spark, tables_dir)), as_of)
+
+
+# --- learned from usage ----------------------------------------------------------
+
+def cold_file_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current file with how likely it is to stay unaccessed for half a year, to pick archive candidates."""
+    t = _t(spark, tables_dir)
+    model = cold_files.learn(cold_files.watched(t.entries(), t.crawl_files(), t.access_watch()))
+    return model.scored(cold_files.described(_current_files(t), t.crawl_files())).select("path", "st_dev", "inode", "st_size", "score")
+
+
+def cold_classifier_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the scores of held-out files compare with whether they stayed unaccessed."""
+    t = _t(spark, tables_dir)
+    examples = cold_files.watched(t.entries(), t.crawl_files(), t.access_watch())
+    return cold_files.quality(cold_files.learn(examples).scored(examples))
+
+
+def owner_usage_clusters(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+    """Owners grouped by the types, sizes and ages of their current files."""
+    t = _t(spark, tables_dir)
+    return profiles.owner_usage_clusters(_current_files(t), t.users(), as_of)

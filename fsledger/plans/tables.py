@@ -4,7 +4,8 @@ A tables folder holds ``fs_entries`` (typed crawl rows with their
 ``source_file``), ``crawl_files`` (the drop-folder listing), ``raw_lines``
 (crawl files delivered as numbered text lines), ``dup_reports`` (saved
 duplicate reports), ``folder_history`` (stored folder tables of earlier
-imports) and the ``posix_users`` / ``posix_groups`` id directories.
+imports), ``access_watch`` (how often some files were read after their crawl)
+and the ``posix_users`` / ``posix_groups`` id directories.
 """
 
 from __future__ import annotations
@@ -50,6 +51,10 @@ class InventoryTables:
     def folder_history(self) -> DataFrame:
         return self._read("folder_history")
 
+    def access_watch(self) -> DataFrame:
+        """Files whose reads were logged after their crawl."""
+        return self._read("access_watch")
+
     def users(self) -> DataFrame:
         return self._read("posix_users")
 
