@@ -177,17 +177,17 @@ def validate_inventory(inv: DataFrame) -> DataFrame:
     ``bad_counts``, ``negative_size``, ``bad_root`` (depth -1 without parent 0
     or the reverse) and ``zero_mtime``.
     """
-    return inv.select(
-        "source_file", "inode", "path", "depth", F.explode(_broken_rules()).alias("rule")
-    )
+    return violations(with_broken_rules(inv))
+
+
+def with_broken_rules(inv: DataFrame) -> DataFrame:
+    """``inv`` with the ``rules`` that each row breaks, and whether it is ``valid``."""
+    return inv.withColumn("rules", _broken_rules()).withColumn("valid", F.size("rules") == 0)
 
 
-def split_valid_rows(inv: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows breaking no rule, unchanged; bad rows with their rules as ``rules``)."""
-    marked = inv.withColumn("rules", _broken_rules())
-    good = marked.where(F.size("rules") == 0).drop("rules")
-    bad = marked.where(F.size("rules") > 0)
-    return good, bad
+def violations(checked: DataFrame) -> DataFrame:
+    """One row for each broken rule, from ``with_broken_rules``."""
+    return checked.select("source_file", "inode", "path", "depth", F.explode("rules").alias("rule"))
 
 
 def largest_files(inv: DataFrame, limit: int = 100) -> DataFrame:

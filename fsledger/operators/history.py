@@ -65,13 +65,11 @@ def latest_inventory(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
 
 
 def write_latest_inventory(latest: DataFrame, dst: str, mode: str = "errorifexists") -> None:
-    """Store the current inventory clustered by entry key, one sorted run per partition."""
-    (
-        latest.repartition("st_dev", "inode")
-        .sortWithinPartitions(*ENTRY_KEY)
-        .write.mode(mode)
-        .parquet(dst)
-    )
+    """Store the current inventory, each file sorted by entry key.
+
+    Choosing the latest rows has dealt them by this key already.
+    """
+    latest.sortWithinPartitions(*ENTRY_KEY).write.mode(mode).parquet(dst)
 
 
 def current_folders(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fsledger.operators import audit, duplicates, folders, history
+from fsledger.operators import audit, duplicates, folders, history, sketches
 from fsledger.operators.crawls import drop_folder_inventory
 from fsledger.plans.commands import (
     duplicates_command,
@@ -65,16 +65,23 @@ def hotspot_report(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_
     """Hotspot report with names and ages; also written as CSV, largest first."""
     t = _t(spark, tables_dir)
     report = folders.hotspot_report(folders.folder_table(t.entries()), t.users(), t.groups(), as_of)
-    folders.write_hotspots_csv(report, scratch_path(spark, "hotspots-csv"))
-    return report
+    return _with_csv(report, "hotspots")
 
 
 def stored_hotspot_report(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_OF) -> DataFrame:
     """Hotspot report from the latest stored import; also written as CSV."""
     t = _t(spark, tables_dir)
     report = history.stored_hotspot_report(t.folder_history(), t.users(), t.groups(), as_of)
-    folders.write_hotspots_csv(report, scratch_path(spark, "stored-hotspots-csv"))
-    return report
+    return _with_csv(report, "stored-hotspots")
+
+
+def _with_csv(report: DataFrame, name: str) -> DataFrame:
+    """A hotspot report stored once; its CSV is written from what was stored."""
+    dst = scratch_path(report.sparkSession, name)
+    write_table(report, dst)
+    stored = report.sparkSession.read.parquet(dst)
+    folders.write_hotspots_csv(stored, scratch_path(report.sparkSession, f"{name}-csv"))
+    return stored
 
 
 def import_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,12 +117,10 @@ def parse_crawl_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule violations per row; good rows and bad rows are stored apart."""
-    entries = _t(spark, tables_dir).entries()
-    good, bad = audit.split_valid_rows(entries)
-    write_table(good, scratch_path(spark, "valid-rows"))
-    write_table(bad, scratch_path(spark, "invalid-rows"))
-    return audit.validate_inventory(entries)
+    """Rule violations per row; good rows and bad rows are stored apart, in one pass."""
+    dst = scratch_path(spark, "checked-rows")
+    audit.with_broken_rules(_t(spark, tables_dir).entries()).write.partitionBy("valid").parquet(dst)
+    return audit.violations(spark.read.parquet(dst).where("not valid"))
 
 
 def resumable_import(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +173,17 @@ def import_crawl_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_csv_report(manifest, scratch_path(spark, "import-log"), [("file", True)])
     return table
+
+
+def crawl_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a sketch of each crawl; returns what the sketches say of every tree's crawls together.
+
+    The row without a ``root_path`` stands for all crawls.
+    """
+    t = _t(spark, tables_dir)
+    dst = scratch_path(spark, "crawl-sketches")
+    sketches.crawl_sketches(t.entries()).write.parquet(dst)
+    roots = t.crawl_files().select(F.col("file_name").alias("source_file"), F.coalesce("root_path", F.lit("")).alias("root_path"))
+    found = spark.read.parquet(dst).join(roots, "source_file", "left")
+    of_roots = sketches.estimates(found.where("root_path is not null"), [F.col("root_path")])
+    return of_roots.union(sketches.estimates(found, [F.lit(None).cast("string").alias("root_path")]))

@@ -91,3 +91,9 @@ def test_lines_arriving_in_parts_give_the_batch_result(spark, tmp_path):
         so_far = spark.createDataFrame([r for d in deliveries[:n] for r in d], LINES)
         for stored, batch in ((ingested_rows, parse_crawl_text), (ingest_quarantine, quarantine_crawl_lines)):
             assert sorted(map(str, stored(spark, out).collect())) == sorted(map(str, batch(so_far).collect()))
+
+
+def test_headers_of_few_known_names(spark):
+    lines = [(f"{i}.csv", n + 1, t) for i, text in enumerate((["inode,path", "5,/x", "x,/y"], ["owner,PATH", "me,/z", '"a,b",/"q'], ["colour", "red"])) for n, t in enumerate(text)]
+    rows = scan_by_header(spark.createDataFrame(lines, LINES)).collect()
+    assert sorted((r.file_name, r.line_no, r.inode, r.path, r.st_size) for r in rows) == [("0.csv", 2, 5, "/x", None), ("1.csv", 2, None, "/z", None)]

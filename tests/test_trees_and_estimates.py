@@ -116,7 +116,21 @@ def test_approx_distinct_names_close(spark, tables):
     e = _entries(tables)
     names = e.assign(name=e.path.str.rsplit("/", n=1).str[-1])
     exact = names.groupby("st_dev").name.nunique()
-    est_col = [c for c in got.columns if c != "st_dev"][0]
+    assert set(got.st_dev) == set(exact.index)
     for r in got.itertuples():
-        true = exact[r.st_dev]
-        assert abs(getattr(r, est_col) - true) <= max(2, 0.1 * true)
+        assert abs(r.distinct_names_est - exact[r.st_dev]) <= max(2, 0.05 * exact[r.st_dev])
+
+
+def test_access_age_quantiles_rank_error(spark, tables):
+    as_of = 1782864000
+    got = reports.access_age_quantiles(spark, tables).toPandas().set_index("uid")
+    e = _entries(tables)
+    files = e[(e.pw_fcount == -1) & e.st_atime.notna()]
+    assert set(got.index) == set(files.uid)
+    for uid, g in files.groupby("uid"):
+        days = np.sort((as_of - g.st_atime.to_numpy()) // 86400)
+        n = len(days)
+        assert int(got.loc[uid].n_files) == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            lo, hi = (np.searchsorted(days, got.loc[uid][col], side) for side in ("left", "right"))
+            assert lo + 1 - 0.01 * n <= math.ceil(q * n) <= hi + 0.01 * n, (uid, col)
