@@ -151,11 +151,12 @@ def store_pairs(folder: str, ranges: int, frequent: np.ndarray):
     def store(parts: pa.Table) -> pa.Table:
         first, second, count = unsqueezed(parts, 3)
         hashes, places, (counts,) = summed(pair_hash(first, second, frequent), count[None])
-        first, second, one = first[places], second[places], np.ones(len(hashes), np.uint64)
-        none = one * np.uint64(0)
-        after = np.stack([counts, one, none, none, none, none])
-        begun = np.stack([none, none, counts, one * (counts == 1), one * (counts == 2), one * (counts > 2)]).astype(np.uint64)
-        words_, _, known = summed(np.concatenate([second, first]), np.concatenate([after, begun], axis=1))
+        # Pairs are many and words few: each side is summed by word before the two are joined.
+        after_words, _, after = summed(second[places], np.stack([counts, np.ones_like(counts)]))
+        begun_words, _, begun = summed(first[places], np.stack([counts, *(few.astype(np.uint64) for few in (counts == 1, counts == 2, counts > 2))]))
+        both = np.zeros((len(WORD_FIELDS), len(after_words) + len(begun_words)), np.uint64)
+        both[:2, : len(after_words)], both[2:, len(after_words) :] = after, begun
+        words_, _, known = summed(np.concatenate([after_words, begun_words]), both)
         rows = [kept(folder, parts["range"][0].as_py(), hashes, counts[None], count_of_counts(counts))]
         return pa.Table.from_pylist(rows + list(dealt(words_, np.concatenate([words_[None], known]), ranges)), PARTS)
 
@@ -299,7 +300,11 @@ def learn(documents: DataFrame, text: str = "text", range_bytes: int = RANGE_BYT
 
 
 def scored(documents: DataFrame, model: PairModel, text: str = "text") -> DataFrame:
-    """``documents`` with a struct ``scores``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
+    """``documents`` with a struct ``scores``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    A column of that name is replaced.  Null texts count as empty ones; repeated
+    rows get equal scores, and an empty table gives an empty result.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
