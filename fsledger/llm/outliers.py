@@ -32,6 +32,8 @@ NOISE = {"word_length": 0.06, "symbols": 0.03, "repeated_lines": 0.06, "repeated
 REPEATED_BY_CHANCE = 0.6
 PARTS = list(NOISE)
 ALL = "all"
+#: A cell's rows are joined in so many parts, as one cell may hold most of them.
+SALTS = 16
 LOWER = [(i, j) for i in range(len(PARTS)) for j in range(i + 1)]  # of a symmetric matrix
 
 
@@ -137,13 +139,16 @@ def first_estimates(rows: DataFrame) -> DataFrame:
 def minimum_covariance(rows: DataFrame, nearest: float = 0.75, steps: int = 4, reweighted: float = 0.975) -> DataFrame:
     """The estimate of every cell: ``steps`` concentration steps over its nearest
     rows, then one over all rows that are no outliers by the result."""
+    rows = rows.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    with_cell = lambda by_cell: rows.join(by_cell.withColumn("salt", salts), ["cell", "salt"])
     found = stored(first_estimates(rows), "spread")
     for _ in range(steps):
-        limits = rows.join(found, "cell").groupBy("cell").agg(F.percentile_approx(squared_distance(), nearest, 1000).alias("limit"))
+        limits = with_cell(found).groupBy("cell").agg(F.percentile_approx(squared_distance(), nearest, 1000).alias("limit"))
         limited = stored(found.join(limits, "cell"), "limits")  # one row for each cell, so that its size is known
-        near = rows.join(limited, "cell").where(squared_distance() <= F.col("limit"))
+        near = with_cell(limited).where(squared_distance() <= F.col("limit"))
         found = stored(estimates(near.select("cell", *PARTS), spread_factor(nearest)), "spread")
-    inside = rows.join(found, "cell").where(squared_distance() <= chi_squared_quantile(reweighted, len(PARTS)))
+    inside = with_cell(found).where(squared_distance() <= chi_squared_quantile(reweighted, len(PARTS)))
     return stored(estimates(inside.select("cell", *PARTS), spread_factor(reweighted)), "spread")
 
 
