@@ -31,6 +31,7 @@ CHUNK = 1 << 14
 #: A new archive is begun beyond so many bytes.
 ARCHIVE_BYTES = 1 << 30
 SPLIT_BYTES = 1 << 24
+MOST_TASKS = 50_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVES = "path string, bytes long, records long"
 RECORDS = "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string"
@@ -170,7 +171,11 @@ def records_within(path: str, start: int, end: int) -> Iterator[dict]:
 
 
 def read_archives(archives: DataFrame, payload: bool = False, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """All records of ``archives`` (``path`` and ``bytes``), with their ``payload`` if asked for."""
+    """All records of ``archives`` (``path`` and ``bytes``), with their ``payload`` if asked for.
+
+    Each range of ``split_bytes`` is a task of its own, up to ``MOST_TASKS``.  No
+    archives, or empty ones, give no records; repeated records all come back.
+    """
     splits = archives.where("bytes > 0").select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
     ranges = splits.select("path", "start", F.least(F.col("start") + split_bytes, "bytes").alias("end"))
     names = [c.split()[0] for c in RECORDS.split(", ")] + ["payload"] * payload
@@ -188,4 +193,5 @@ def read_archives(archives: DataFrame, payload: bool = False, split_bytes: int =
                         held, size = [], 0
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in held], t) for n, t in zip(names, types)], names)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORDS + ", payload binary" * payload)
+    # The rows are tiny, so Spark would read all ranges in one task if it weren't told their number.
+    return ranges.repartition(min(max(1, ranges.count()), MOST_TASKS)).mapInArrow(read, RECORDS + ", payload binary" * payload)
