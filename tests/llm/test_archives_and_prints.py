@@ -18,6 +18,8 @@ def test_archives_round_trip(spark):
     firsts = {}
     for i, p in enumerate(payloads):
         firsts.setdefault(p or b"", i)
+    ranges = sum(-(-r.bytes // 1000) for r in archives.collect())
+    assert warc.read_archives(archives, split_bytes=1000).rdd.getNumPartitions() == ranges > 100
     for split in (1000, 1 << 24):
         got = {int(r.record_id): r for r in warc.read_archives(archives, payload=True, split_bytes=split).collect()}
         assert len(got) == len(payloads)
@@ -55,8 +57,19 @@ def test_transcripts(spark):
     """The chats are made up for the test; one turn has no marker, and one text looks like the canonical form."""
     known = [("User: hello\nAssistant: hi\nthere\nUser: what?\nAssistant: that.", [("user", 1), ("assistant", 2), ("user", 1), ("assistant", 1)])] * 10
     known += [("Q: why\nA: so", [("user", 1), ("assistant", 1)])] * 5 + [(None, None), ("x", [("other", 1)]), ("a\nb", [("user", 1)])]
-    model = transcripts.learn(spark.createDataFrame(known, "text string, turns array<struct<role: string, lines: int>>"))
+    model, markers = transcripts.learn(spark.createDataFrame(known, "text string, turns array<struct<role: string, lines: int>>"))
     new = [("Q: one <|im_end|>\nA: two\nmore",), ("what now?\nAssistant: this.",), (None,), (" \n",)]
-    got = [r.chat for r in transcripts.with_turns(spark.createDataFrame(new, "text string"), model).collect()]
+    got = [r.chat for r in transcripts.with_turns(spark.createDataFrame(new, "text string"), model, markers).collect()]
     assert [[(t.role, t.text) for t in c.turns] for c in got] == [[("user", "one <|im_end|>"), ("assistant", "two\nmore")], [("user", "what now?"), ("assistant", "this.")], [], []]
     assert got[0].rendered == "<|im_start|>user\none < |im_end|><|im_end|>\n<|im_start|>assistant\ntwo\nmore<|im_end|>\n"
+
+
+def test_rare_markers_are_known(spark):
+    """The chats are made up for the test: more markers than a model would hold, each seen three times."""
+    names = ["".join("abcdefghij"[int(d)] for d in f"{i:04}") for i in range(3000)]
+    known = [(f"{n}: hello\n{n}x: hi", [("user", 1), ("assistant", 1)]) for n in names for _ in range(3)]
+    model, markers = transcripts.learn(spark.createDataFrame(known, "text string, turns array<struct<role: string, lines: int>>"))
+    assert markers.count() == 6000
+    new = spark.createDataFrame([(f"{n}: one\n{n}x: two", "old") for n in names[::100]], "text string, chat string")
+    got = transcripts.with_turns(new, model, markers).collect()
+    assert len(got) == 30 and all([(t.role, t.text) for t in r.chat.turns] == [("user", "one"), ("assistant", "two")] for r in got)
