@@ -20,9 +20,12 @@ LEAST_KNOWN = 0.5
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops texts in none of the languages that the table names; a missing language is filled in."""
-    found = language.identified(docs, language.learn(docs))
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    found = language.identified(whole, language.learn(docs), "document.text")
     known = found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.known") >= LEAST_KNOWN))
-    return known.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
+    return known.select(*(
+        F.coalesce("document.lang", "language.lang").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns
+    ))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
