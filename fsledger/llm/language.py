@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fsledger.llm.common import stored
+
 UNKNOWN = "und"
 #: Phrases also end after so many bytes, so that all blocks of many texts are read side by side.
 BLOCK = 512
@@ -180,13 +182,18 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
     """A model from at most ``sample_texts`` different texts of each language in ``labelled``.
 
     This bounds what the driver gathers; which texts are taken depends only on
-    their content.  Of each, at most the first 20 times ``sample_bytes``
-    characters are read.  Rows without a text or language teach nothing.
+    their content.  Of each, at most the first twice ``sample_bytes`` characters
+    are read.  Rows without a text or language teach nothing, repeated texts
+    count once, and an empty table gives a model that knows no language.
     """
     known = labelled.where(F.col(lang).isNotNull() & (F.col(text) != ""))
-    hashed = known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.substring(text, 1, 20 * sample_bytes).alias("text"))
+    hashed = known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.substring(text, 1, 2 * sample_bytes).alias("text"))
+    # The lowest hashes are taken.  A limit that leaves some four times as many keeps a frequent language from filling a task.
+    limits = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    low = (F.col("hash").cast("double") + 2.0**63) / 2.0**64 * F.col("texts") <= 4 * sample_texts
     order = Window.partitionBy("lang").orderBy("hash")
-    chosen = hashed.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_texts)
+    few = hashed.select("lang", "hash").join(stored(limits, "texts-by-language"), "lang").where(low).select("lang", "hash").distinct()
+    chosen = few.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_texts)
     rows = hashed.join(F.broadcast(chosen), ["lang", "hash"])  # at most sample_texts for each language
     samples = rows.groupBy("lang", "hash").agg(F.min("text").alias("text"))
     texts: dict[str, list[bytes]] = {}
@@ -197,7 +204,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
 
 
 def identified(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``documents`` with a struct ``language`` of ``lang``, ``score``, ``ratio`` and ``known``.
+    """``documents`` with a struct ``language`` of ``lang``, ``score``, ``ratio`` and ``known``, in place of any column of that name.
 
     ``score`` is how much fewer phrases (0 to 1) the language needs than the
     second best.  ``ratio`` is 1 for usual texts of the language and higher for
@@ -205,6 +212,7 @@ def identified(documents: DataFrame, model: LanguageModel, text: str = "text") -
     learned languages: near 1 also where a text mixes them, near 0 for a text
     in none of them.  A null text, or one without a letter, is ``und`` with
     score and share 0 and no ratio, as is every text where nothing was learned.
+    Repeated rows get equal results, and an empty table gives an empty one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [*model.tables, UNKNOWN]
