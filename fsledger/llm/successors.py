@@ -14,8 +14,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows in a range, about.
+#: Rows in a range, and ranges in a task, about.
 RANGE_ROWS = 2000
+TASK_RANGES = 5
 MOST_RANGES = 100_000
 
 
@@ -53,7 +54,8 @@ def map_with_next(
     one row is its own successor; rows with one id follow each other by their
     texts' hash.  ``schema`` names what ``combine`` returns.
     """
-    ordered = with_ranges(documents, range_rows).repartition("range").sortWithinPartitions("range", "ahead", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
+    tasks = 1 + documents.count() // (range_rows * TASK_RANGES)
+    ordered = with_ranges(documents, range_rows).repartition(tasks, "range").sortWithinPartitions("range", "ahead", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
     id_type = dict(documents.select("doc_id").dtypes)["doc_id"]
     whole = f"doc_id {id_type}, {schema}"
     arrow_schema = _arrow_schema(documents, whole)
