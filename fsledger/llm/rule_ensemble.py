@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fsledger.llm.common import words
+from fsledger.llm.common import stored, words
 from fsledger.llm.statistics import SYMBOLS_PATTERN, repeated_lines
 
 BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$")
@@ -70,6 +70,7 @@ def described(documents: DataFrame, keep: list[str], text: str = "text") -> Data
 
 #: Shares of characters, by what is counted; of an empty text all are 1.
 PATTERNS = {"symbol_share": SYMBOLS_PATTERN, "capital_share": r"\p{Lu}", "mark_share": r"[.,;:!?]", "digit_share": r"[0-9]"}
+SAMPLE_PARTS = 4
 STATISTICS = ["log_words", "word_length", "distinct_share", "variety", "repeated_lines", *PATTERNS]
 
 
@@ -102,7 +103,9 @@ def fit(labelled: DataFrame, key: Column, label: str = "label", trees: int = 20,
     without any, the score is a half.
     """
     known = labelled.where(F.col(label).isin(0, 1))
-    rows = sampled(known, sample_rows, key).select(F.col(label).cast("double").alias("label"), *STATISTICS).cache()
+    # Learning goes over the sample hundreds of times, so it lies in a few parts, however large the table is.
+    sample = sampled(known, sample_rows, key).select(key.alias("key"), F.col(label).cast("double").alias("label"), *STATISTICS)
+    rows = stored(sample.repartition(SAMPLE_PARTS, "key").sortWithinPartitions("key", *STATISTICS), "sample").cache()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         rows.unpersist()
