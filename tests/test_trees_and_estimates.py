@@ -114,7 +114,8 @@ def test_file_size_quantiles_rank_error(spark, tables):
 def test_approx_distinct_names_close(spark, tables):
     got = reports.approx_distinct_names(spark, tables).toPandas()
     e = _entries(tables)
-    names = e.assign(name=e.path.str.rsplit("/", n=1).str[-1])
+    files = e[e.pw_fcount == -1]
+    names = files.assign(name=files.path.str.rsplit("/", n=1).str[-1])
     exact = names.groupby("st_dev").name.nunique()
     assert set(got.st_dev) == set(exact.index)
     for r in got.itertuples():
