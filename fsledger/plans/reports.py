@@ -8,7 +8,6 @@ ages are measured at :data:`~fsledger.plans.tables.REPORT_AS_OF` unless given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fsledger.functions.columns import base_name, legacy_name_key
 from fsledger.operators import archiving, audit, changes, cold_files, duplicates, filters, folders, growth, history, overlap, owners, profiles, tree, trees, usage
