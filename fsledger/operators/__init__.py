@@ -13,6 +13,8 @@ Modules:
 * :mod:`~fsledger.operators.crawls` - the crawl drop folder and its import log
 * :mod:`~fsledger.operators.trees` - archivable trees and exposed files, by path
 * :mod:`~fsledger.operators.changes` - what changed between the last two crawls
+* :mod:`~fsledger.operators.archiving` - versions of files and what to archive
+* :mod:`~fsledger.operators.batches` - files in batches for copying
 * :mod:`~fsledger.operators.growth` - forecasts and unusual growth
 * :mod:`~fsledger.operators.lookup` - id-to-name joins and ranked tops
 """

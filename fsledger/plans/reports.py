@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fsledger.functions.columns import base_name, legacy_name_key
-from fsledger.operators import archiving, audit, changes, cold_files, duplicates, filters, folders, growth, history, overlap, owners, profiles, tree, trees, usage
+from fsledger.operators import archiving, audit, batches, changes, cold_files, duplicates, filters, folders, growth, history, overlap, owners, profiles, tree, trees, usage
 from fsledger.operators.crawls import ingest_manifest as _ingest_manifest
 from fsledger.operators.crawls import select_crawl_files as _select_crawl_files
 from fsledger.plans.tables import REPORT_AS_OF, InventoryTables
@@ -436,6 +436,11 @@ def archive_plan(spark: SparkSession, tables_dir: str, as_of: int = REPORT_AS_OF
     return archiving.archive_plan(_current_files(_t(spark, tables_dir)), as_of)
 
 
+def copy_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All current files in batches of at most 10 TiB and 100000 files, for copying them in parallel."""
+    return batches.copy_batches(_current_files(_t(spark, tables_dir)))
+
+
 # --- learned from usage ----------------------------------------------------------
 
 def cold_file_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
