@@ -97,21 +97,6 @@ def find_duplicates(
     return _group_paths(candidates, duplicate_counts(candidates)).select(*DUPLICATE_COLUMNS)
 
 
-def duplicate_members(
-    inv: DataFrame,
-    min_bytes: int = DUPLICATE_MIN_BYTES,
-    exclude: Iterable[str] = DEFAULT_EXCLUDED_NAMES,
-    name_key: str = "basename",
-) -> DataFrame:
-    """One row per copy with its group key and ``no``: the long form of the report.
-
-    Use it instead of :func:`find_duplicates` when a group may be too large to
-    hold its path list in one row.
-    """
-    candidates = duplicate_candidates(inv, min_bytes, exclude, name_key)
-    return candidates.join(duplicate_counts(candidates), KEY, "inner")
-
-
 def reclaimable_bytes(dups: DataFrame) -> DataFrame:
     """Space freed by keeping one copy per group: ``total_bytes, total_gib``.
 
@@ -157,12 +142,6 @@ def most_duplicated(
     ).orderBy("rank")
 
 
-def most_duplicated_report(dups: DataFrame, limit: int = 100) -> DataFrame:
-    """Order an existing duplicates report by copies, not by wasted bytes."""
-    order = [F.desc("no"), F.asc("filename"), F.asc("modified"), F.asc("bytesize")]
-    return ranked_top(dups, order, limit)
-
-
 def _kept_copies(candidates: DataFrame) -> DataFrame:
     """Per group of two or more, the copy that stays: smallest path, then smallest uid."""
     kept = candidates.groupBy(*KEY).agg(

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fsledger.functions.columns import null_extension_as_empty
 
 DEFAULT_EXCLUDED_NAMES = ("miniconda3", "miniconda2")
 DUPLICATE_MIN_BYTES = 1048576
@@ -40,13 +39,6 @@ def populated_folders(inv: DataFrame) -> DataFrame:
     return inv.where(F.col("pw_fcount") > 0)
 
 
-def with_empty_extension(inv: DataFrame) -> DataFrame:
-    """Replace a null extension by ``""``."""
-    if "extension" not in inv.columns:
-        return inv
-    return inv.withColumn("extension", null_extension_as_empty("extension"))
-
-
 def exclude_directories(
     inv: DataFrame, names: Iterable[str] = DEFAULT_EXCLUDED_NAMES
 ) -> DataFrame:

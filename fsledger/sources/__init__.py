@@ -11,11 +11,7 @@ from fsledger.sources.inventory import (
     conform_inventory,
     read_table,
     scan_duplicates_report,
-    scan_folder_table,
-    scan_inventory,
-    scan_inventory_folder,
     scan_lenient,
-    sourced_inventory,
     write_inventory_csv,
 )
 
@@ -29,11 +25,7 @@ __all__ = [
     "read_crawl_lines",
     "scan_crawl_files",
     "scan_duplicates_report",
-    "scan_folder_table",
-    "scan_inventory",
-    "scan_inventory_folder",
     "scan_lenient",
-    "sourced_inventory",
     "transcode_inventory",
     "write_inventory_csv",
 ]

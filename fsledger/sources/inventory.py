@@ -1,4 +1,4 @@
-"""Readers for inventories, duplicates reports and stored folder tables."""
+"""Readers for stored inventory tables and saved duplicates reports."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from fsledger.functions.columns import null_extension_as_empty, strip_replacemen
 from fsledger.schema import (
     DUPLICATES_REPORT,
     HEADER_ALIASES,
-    INVENTORY,
     INVENTORY_FIELDS,
-    SOURCED_COLUMNS,
 )
+from fsledger.sources.crawl_files import bare_name, read_crawl_lines
+from fsledger.sources.crawl_text import crawl_records
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,65 +46,6 @@ def conform_inventory(df: DataFrame, keep_source: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-def scan_inventory(
-    spark: SparkSession, path: str, multiline: bool = False, mode: str = "FAILFAST"
-) -> DataFrame:
-    """Read inventory CSV (a file or a glob) with the crawler's header and quoting.
-
-    Columns bind by position to the 17-column schema, so either header
-    spelling works.  Quotes escape by doubling (RFC 4180).  ``multiline=True``
-    is needed when a quoted path holds a line break; it reads each file in one
-    task, so leave it off for large clean files.  The default ``FAILFAST`` mode
-    raises on a malformed value in any column that is read.
-    """
-    df = (
-        spark.read.schema(INVENTORY)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", mode)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return df.withColumn("extension", null_extension_as_empty("extension"))
-
-
-def _read_file_name() -> F.Column:
-    """The name of each row's file; Spark encodes it as in a URL, but for plus signs."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
-def scan_inventory_folder(
-    spark: SparkSession, folder: str, multiline: bool = False, mode: str = "FAILFAST"
-) -> DataFrame:
-    """Read every ``*.csv`` directly inside ``folder`` as one inventory.
-
-    One multi-file scan, so the plan does not grow with the file count.  Names
-    ending in upper-case ``.CSV``, starting with ``_`` or ``.``, and files in
-    subfolders are not read.  Adds ``source_file``, the name of each row's
-    file.  A missing folder raises an error instead of giving an empty result.
-    """
-    df = (
-        spark.read.schema(INVENTORY)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", mode)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", False)
-        .csv(folder)
-    )
-    return df.select(
-        *[null_extension_as_empty(c).alias(c) if c == "extension" else F.col(c) for c in df.columns],
-        _read_file_name().alias("source_file"),
-    )
-
-
 def scan_lenient(inv: DataFrame) -> DataFrame:
     """Drop the U+FFFD marks of undecodable bytes from path, extension and mode.
 
@@ -138,28 +79,11 @@ def scan_duplicates_report(spark: SparkSession, path: str) -> DataFrame:
 
     Columns ``filename, modified, bytesize, no, duplicates``; the path list
     stays text (see :func:`fsledger.functions.parse_path_list`).  Adds
-    ``report_file``, the name of each row's file.
+    ``report_file``, the name of each row's file.  Several tasks share a large
+    report.  A malformed record is an error.
     """
-    df = (
-        spark.read.schema(DUPLICATES_REPORT)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("pathGlobFilter", "*.csv")
-        .csv(path)
-    )
-    return df.withColumn("report_file", _read_file_name())
-
-
-def scan_folder_table(spark: SparkSession, path: str) -> DataFrame:
-    """Open a folder table stored by :func:`fsledger.operators.folders.write_folder_table`."""
-    return spark.read.parquet(path)
-
-
-def sourced_inventory(df: DataFrame) -> DataFrame:
-    """The 17 inventory columns plus ``source_file``, with null extensions as ``""``."""
-    return conform_inventory(df, keep_source=True).select(*SOURCED_COLUMNS)
+    records = crawl_records(read_crawl_lines(spark, path)).where("line_no > 1 and text not in ('', '\\r')")
+    # An empty field in quotes is an empty text, and only one without quotes is null.
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0"}
+    report = F.from_csv(F.regexp_replace("text", r"\r\z", ""), DUPLICATES_REPORT.simpleString(), options)
+    return records.select(report.alias("report"), bare_name(F.col("file_name")).alias("report_file")).select("report.*", "report_file")

@@ -6,13 +6,15 @@ import csv
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from fsledger.operators.folders import folder_table, write_folder_table, write_hotspots_csv
 from fsledger.plans.commands import write_duplicates_csv
 from fsledger.plans.imports import import_inventory, resumable_import
 from fsledger.schema import SOURCED_INVENTORY
+from fsledger.sources.crawl_files import read_crawl_lines
+from fsledger.sources.inventory import scan_duplicates_report
 
 
 def inventory(spark, rows):
@@ -70,6 +72,28 @@ def test_duplicates_csv_reads_back(spark, tmp_path):
     assert [r[:4] for r in rows[1:]] == [["a\n,", "1", "9", "4"], ["b", "1", "9", "3"]]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_saved_reports_are_read_in_parts(spark, tmp_path, line_end):
+    rows = [("" if i == 3 else f'n "{i}",\n\r\n\\', i, 2**40 + i, 3, f"['/a,\n{i}', \"/it's\"]" * (1 + i % 7)) for i in range(300)]
+    quoted = lambda v: f'"{v}"' if isinstance(v, int) and v % 2 else str(v) if isinstance(v, int) else '"' + v.replace('"', '""') + '"'
+    text = line_end.join(["\ufefffilename,modified,bytesize,no,duplicates", *(",".join(map(quoted, r)) for r in rows), ""])
+    (tmp_path / "a+b.csv").write_bytes(text.encode())
+    (tmp_path / "_left.csv").write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        assert read_crawl_lines(spark, str(tmp_path)).select("text").rdd.getNumPartitions() > 8
+        for path in (tmp_path, tmp_path / "a+b.csv"):
+            assert sorted(map(tuple, scan_duplicates_report(spark, str(path)).collect())) == sorted((*r, "a+b.csv") for r in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with pytest.raises(AnalysisException):
+        scan_duplicates_report(spark, str(tmp_path / "missing"))
+    (tmp_path / "bad.csv").write_text("filename,modified,bytesize,no,duplicates\na,1,x,2,[]\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_duplicates_report(spark, str(tmp_path / "bad.csv")).collect()
+
+
 def test_hotspots_csv_lists_the_largest_first(spark, tmp_path):
     report = spark.createDataFrame(
         [("/s", "u", "g", 1, 1, 2, 10, 0, 0, 0), ("/l, x", "u", "g", 1, 1, 2, 99, 0, 0, 0)],
