@@ -107,7 +107,8 @@ def copy_batches(files: DataFrame, max_bytes: int = 10 * TIB, max_files: int = 1
         files.where("path is not null").select("path", "st_size", directory_of("path").alias("folder"), F.greatest("st_size", F.lit(0)).alias("bytes")),
         "files-to-copy",
     )
-    folders = sized.groupBy("folder").agg(F.count(F.lit(1)).alias("n_files"), F.sum("bytes").alias("bytes"))
+    # Stored, so that Spark can split the rows of a very large folder when it joins them.
+    folders = stored(sized.groupBy("folder").agg(F.count(F.lit(1)).alias("n_files"), F.sum("bytes").alias("bytes")), "folders-to-copy")
     fits = (F.col("n_files") <= max_files) & (F.col("bytes") <= max_bytes)
     single = sized.join(folders.where(~fits).select("folder"), "folder", "left_semi")
     units = folders.where(fits).select("folder", F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("st_size"), "n_files", "bytes").unionByName(

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 DEFAULT_EXCLUDED_NAMES = ("miniconda3", "miniconda2")
 DUPLICATE_MIN_BYTES = 1048576
 
