@@ -8,7 +8,7 @@ from math import log2, log10
 import numpy as np
 import pytest
 
-from fsledger.llm import fingerprint, mixing, ngram_model
+from fsledger.llm import fingerprint, mixing, ngram_model, outliers
 
 
 def plain_discounts(counts):
@@ -98,3 +98,47 @@ def test_thresholds(spark):
                     break
                 taken += size
             assert given == (taken if found.rest else 0)
+
+
+def plain_minimum_covariance(rows, n_words):
+    """Concentration steps over the nearest three quarters, then one over all rows but outliers."""
+    noise = np.array(list(outliers.NOISE.values()))
+    by_chance = outliers.REPEATED_BY_CHANCE / np.maximum(n_words, 1)
+
+    def distances(centre, root):
+        whitened = np.zeros_like(rows)
+        for i in range(rows.shape[1]):
+            scale = np.sqrt(root[i, i] ** 2 + (by_chance if i == rows.shape[1] - 1 else 0))
+            whitened[:, i] = (rows[:, i] - centre[i] - whitened[:, :i] @ root[i, :i]) / scale
+        return (whitened**2).sum(axis=1)
+
+    def estimate(near, share):
+        covariance = np.cov(near.T, bias=True) * outliers.spread_factor(share)
+        return near.mean(axis=0), np.linalg.cholesky(covariance + np.diag(noise**2))
+
+    nth = lambda values, share: np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+    spread = (nth(rows, 0.75) - nth(rows, 0.25)) / 1.349
+    centre, root = nth(rows, 0.5), np.diag(np.sqrt(spread**2 + noise**2))
+    for _ in range(4):
+        found = distances(centre, root)
+        centre, root = estimate(rows[found <= nth(found, 0.75)], 0.75)
+    return estimate(rows[distances(centre, root) <= outliers.chi_squared_quantile(0.975, rows.shape[1])], 0.975)
+
+
+def test_robust_estimates(spark):
+    """Two groups of correlated rows, a tenth of which lie far off."""
+    random = np.random.default_rng(34)
+    parts, groups = len(outliers.PARTS), {}
+    for cell, many in (("a", 400), ("b", 90)):
+        rows = random.normal(size=(many, parts)) @ random.normal(size=(parts, parts)) + random.normal(size=parts)
+        rows[: many // 10] += 40
+        groups[cell] = rows, random.integers(50, 900, many)
+    given = [(c, int(n), *map(float, r)) for c, (rows, words) in groups.items() for r, n in zip(rows, words)]
+    frame = spark.createDataFrame(given, "cell string, n_words long, " + ", ".join(f"{p} double" for p in outliers.PARTS))
+    got = {r.cell: r for r in outliers.minimum_covariance(frame).collect()}
+    assert got.keys() == groups.keys()
+    for cell, (rows, words) in groups.items():
+        centre, root = plain_minimum_covariance(rows, words)
+        assert [got[cell][f"centre_{i}"] for i in range(parts)] == pytest.approx(list(centre))
+        assert [got[cell][f"root_{i}_{j}"] for i, j in outliers.LOWER] == pytest.approx([root[i, j] for i, j in outliers.LOWER])
+        assert abs(centre - rows[len(rows) // 10 :].mean(axis=0)).max() < 1
