@@ -5,6 +5,8 @@ All records here are made up for the tests.
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -97,3 +99,25 @@ def test_headers_of_few_known_names(spark):
     lines = [(f"{i}.csv", n + 1, t) for i, text in enumerate((["inode,path", "5,/x", "x,/y"], ["owner,PATH", "me,/z", '"a,b",/"q'], ["colour", "red"])) for n, t in enumerate(text)]
     rows = scan_by_header(spark.createDataFrame(lines, LINES)).collect()
     assert sorted((r.file_name, r.line_no, r.inode, r.path, r.st_size) for r in rows) == [("0.csv", 2, 5, "/x", None), ("1.csv", 2, None, "/z", None)]
+
+
+def test_each_record_is_split_once(spark):
+    lines = spark.createDataFrame(numbered(record("/a")), LINES)
+    plan = parse_crawl_text(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_paths_of_odd_characters_stay_as_they_are(spark):
+    paths = ["".join(p) for n in range(5) for p in product('", \\\'\ta', repeat=n)] + ["#a", "\r", "a\r", "\0", "\\\0\"", "é \"", "﻿"]
+    lines = spark.createDataFrame([("a.csv", n, record(p, inode=n)) for n, p in enumerate(paths, 2)], LINES)
+    got = {r.inode: r.path for r in parse_crawl_text(lines).collect()}
+    assert got == dict(enumerate(paths, 2))
+
+
+def test_numbers_in_all_valid_forms(spark):
+    inodes = {"-0": 0, "+5": 5, '"6"': 6, "007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, " 1": None}
+    lines = spark.createDataFrame([("a.csv", n, record("/a", inode=i)) for n, i in enumerate(inodes, 2)], LINES)
+    got = {r.line_no: r.inode for r in parse_crawl_text(lines).collect()}
+    assert got == {n: v for n, v in enumerate(inodes.values(), 2) if v is not None}
+    deep = spark.createDataFrame([("a.csv", 2, record("/a").replace(",0,1,", ",0,3000000000,"))], LINES)
+    assert [(r.inode, r.depth) for r in parse_crawl_text(deep).collect()] == [(1, None)]
