copied_trees: find the latest entries once for files and folders

Symptom: copied_trees read the inventory twice and shuffled all of its columns twice.
Evidence: On 1.6 million entries (0.07 GB) it read 3,194,124 rows and wrote 570 MB of shuffle; two stages with the same scan wrote 213 MB each. Files were filtered by paths with a slash and folders by paths that aren't null, and as Spark moves such filters below the grouping by entry, the two shuffles differed and neither could be used again.
Fix: Both uses now have the same filter on paths, and paths without a slash are left out where folders are listed, so Spark shuffles the entries once and uses that shuffle for both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1373 -> 845 s, shuffle 6.00 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.72 GB, longest task 68 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6835 -> 3546 s, shuffle 40.25 -> 27.37 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 4.28 GB, longest task 59 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1346 -> 777 s, shuffle 5.99 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.72 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -119,11 +119,12 @@ def copied_trees(files: DataFrame, folders: DataFrame) -> DataFrame:
     """
     distinct = files.select("path", "st_mtime", "st_size").distinct()
     parts = F.split("path", "/", -1)
-    # By folder above a file: its path, and the rest of the file's path.
+    # By folder above a file: its path, and the rest of the file's path.  A path without a slash gives no row here; as
+    # a filter, that condition would move into the search for the current files, and keep folders from sharing it.
     above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.struct(
         F.array_join(F.slice(parts, 1, n), "/").alias("folder"), F.array_join(F.slice(parts, n + 1, F.size(parts)), "/").alias("rest"),
     ))
-    beneath = distinct.where(F.contains("path", F.lit("/"))).select("st_mtime", "st_size", F.inline(above))
+    beneath = distinct.select("st_mtime", "st_size", F.inline(F.when(F.size(parts) > 1, above)))
     number, first, second = _set_key("rest", "st_mtime", "st_size")
     contents = beneath.groupBy("folder").agg(
         number.alias("n_files"), F.sum("st_size").cast("bigint").alias("bytes"), F.struct(number, first, second).alias("content"),

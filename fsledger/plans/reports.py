@@ -416,7 +416,8 @@ def folder_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def copied_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole directory trees that exist more than once."""
     t = _t(spark, tables_dir)
-    latest = history.latest_entries(t.entries(), t.crawl_files())
+    # Files and folders must filter paths alike: then Spark finds the latest entries once for both.
+    latest = history.latest_entries(t.entries(), t.crawl_files()).where("path IS NOT NULL")
     return overlap.copied_trees(latest.where("pw_fcount = -1"), history.folders_from_latest(latest))
 
 

@@ -7,7 +7,11 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fsledger.operators.overlap import copied_trees, folder_overlap
+from fsledger.plans import reports
+from fsledger.plans.tables import InventoryTables
 
 ENTRY = "path string, st_mtime bigint, st_size bigint, pw_fcount bigint"
 
@@ -68,3 +72,24 @@ def test_topmost_copied_trees(spark):
     assert sorted(tuple(r) for r in got) == [
         ("/a/one", "/a/one", 2, 2, 2), ("/b/two", "/a/one", 2, 2, 2), ("/c/in", "/a/one/in", 4, 1, 1), ("/e/in", "/a/one/in", 4, 1, 1)]
     assert copied_trees(files.where("false"), spark.createDataFrame([], "path string")).collect() == []
+
+
+def test_copied_trees_read_the_inventory_once(spark, tables, monkeypatch):
+    entries, read = InventoryTables(spark, tables).entries(), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(extension):
+        read.add(1)
+        return extension
+
+    monkeypatch.setattr(InventoryTables, "entries", lambda _: entries.withColumn("extension", counted("extension")))
+    reports.copied_trees(spark, tables).collect()
+    assert read.value == entries.count()
+
+
+def test_copied_trees_of_odd_paths(spark):
+    paths = [None, "", "loose", "a/x", "b/x", "/x", "//x", "c/x/", "d/x/"]
+    files = spark.createDataFrame([(p, None, 3) for p in paths] * 2, "path string, st_mtime bigint, st_size bigint")
+    folders = spark.createDataFrame([(f,) for f in [None, "", "/", "a", "b", "c", "d", "c/x", "d/x", "loose"]], "path string")
+    assert sorted(tuple(r) for r in copied_trees(files, folders).collect()) == [
+        ("/", "/", 3, 1, 3), ("a", "/", 3, 1, 3), ("b", "/", 3, 1, 3), ("c", "c", 2, 1, 3), ("d", "c", 2, 1, 3)]
