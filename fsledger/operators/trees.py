exposed_data: find the latest entries once, and store their sums by directory

Symptom: exposed_data shuffled all columns of the inventory three times.
Evidence: On 1.6 million entries (0.07 GB) it read 4,794,048 rows, wrote 788 MB of shuffle and read as much. Files' sums, their directories and the closed directories each had their own scan and shuffle of 213 MB, since each filtered paths in another way.
Fix: One grouping of the latest entries gives the files' sums by owner and directory, and the closed directories. It is checkpointed, and the search for unreachable directories starts from there. The checkpoint has a row for each owner and directory, not for each file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 611 s, shuffle 8.44 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 0.72 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3711 -> 2358 s, shuffle 51.57 -> 25.93 GB, spill 0.90 -> 0.00 GB, read 12.85 -> 4.28 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 1278 -> 772 MB; with hot keys, at 1 GB of input CPU 889 -> 582 s, shuffle 8.38 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 0.72 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -71,15 +71,22 @@ def exposed_data(latest: DataFrame, users: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(allowed, F.col("st_size"))), F.lit(0)).alias(f"{name}_bytes"),
         ]
 
-    sums = (
-        entries.where((F.col("pw_fcount") == -1) & (reads | writes))
-        .groupBy("uid", _directory().alias("directory")).agg(*totals("readable", reads), *totals("writable", writes))
+    is_file = F.col("pw_fcount") == -1
+    closed = (F.col("pw_fcount") >= 0) & (F.col("rights").bitwiseAND(1) == 0)
+    checkpoint_dir(latest.sparkSession)
+    # The sums of files by owner and directory, and the closed directories: one pass finds both.
+    found = (
+        entries.where((is_file & (reads | writes)) | closed)
+        .groupBy(
+            closed.alias("closed"), F.when(is_file, F.col("uid")).alias("uid"),
+            F.when(is_file, _directory()).otherwise(F.col("path")).alias("directory"),
+        ).agg(*totals("readable", reads), *totals("writable", writes)).checkpoint()
     )
-    closed = entries.where((F.col("pw_fcount") >= 0) & (F.col("rights").bitwiseAND(1) == 0)).select("path").distinct()
+    sums = found.where(~F.col("closed"))
     unreachable = (
         sums.select("directory").distinct()
         .withColumn("path", F.explode(_with_all_above("directory")))
-        .join(closed, "path", "left_semi").select("directory").distinct()
+        .join(found.where("closed").select(F.col("directory").alias("path")), "path", "left_semi").select("directory").distinct()
     )
     columns = ["n_readable", "readable_bytes", "n_writable", "writable_bytes"]
     owners = sums.join(unreachable, "directory", "left_anti").groupBy("uid").agg(

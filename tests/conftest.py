@@ -12,6 +12,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -41,3 +42,19 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fsledger-test-"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def entries_read(spark, tables, monkeypatch):
+    """An accumulator of how often reports read a row of the test tables' entries, and the number of these."""
+    from fsledger.plans.tables import InventoryTables
+
+    entries, read = InventoryTables(spark, tables).entries(), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(extension):
+        read.add(1)
+        return extension
+
+    monkeypatch.setattr(InventoryTables, "entries", lambda _: entries.withColumn("extension", counted("extension")))
+    return read, entries.count()

@@ -7,11 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from fsledger.operators.overlap import copied_trees, folder_overlap
 from fsledger.plans import reports
-from fsledger.plans.tables import InventoryTables
 
 ENTRY = "path string, st_mtime bigint, st_size bigint, pw_fcount bigint"
 
@@ -74,17 +71,10 @@ def test_topmost_copied_trees(spark):
     assert copied_trees(files.where("false"), spark.createDataFrame([], "path string")).collect() == []
 
 
-def test_copied_trees_read_the_inventory_once(spark, tables, monkeypatch):
-    entries, read = InventoryTables(spark, tables).entries(), spark.sparkContext.accumulator(0)
-
-    @F.udf("string")
-    def counted(extension):
-        read.add(1)
-        return extension
-
-    monkeypatch.setattr(InventoryTables, "entries", lambda _: entries.withColumn("extension", counted("extension")))
+def test_copied_trees_read_the_inventory_once(spark, tables, entries_read):
+    read, rows = entries_read
     reports.copied_trees(spark, tables).collect()
-    assert read.value == entries.count()
+    assert read.value == rows
 
 
 def test_copied_trees_of_odd_paths(spark):

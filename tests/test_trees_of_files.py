@@ -6,6 +6,7 @@ import datetime as dt
 
 from fsledger.operators.changes import crawl_changes
 from fsledger.operators.trees import archive_trees, exposed_data
+from fsledger.plans import reports
 
 DAY = 86400
 ENTRY = "path string, uid bigint, st_size bigint, st_atime bigint, pw_fcount bigint, st_mode string"
@@ -36,6 +37,21 @@ def test_exposed_files_need_open_directories(spark):
     assert [tuple(r) for r in got] == [(1, "ann", 3, 30, 2, 20)]
 
 
+def test_exposed_files_of_odd_entries(spark):
+    directories = [("/t", 2, "0040755"), ("/t", 3, "0040750"), ("/n", 1, None), (None, 1, "0040750"), ("/e", 1, "0040750")]
+    files = [("/t/a", 1, "0100644"), ("/n/a", 1, "0100644"), (None, 1, "0100604"), ("/e", 1, "0100602"), ("/o/a", None, "0100646"),
+             ("/o/a", None, "0100646"), ("/o/b", 2, None), ("/e/a", 2, "0100644")]
+    rows = [(p, u, 5, 0, 0, m) for p, u, m in directories] + [(p, u, 10, 0, -1, m) for p, u, m in files] + [("/o/c", 1, 10, 0, None, "0100646")]
+    got = exposed_data(spark.createDataFrame(rows, ENTRY), spark.createDataFrame(USERS, "id bigint, name string")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "ann", 1, 10, 1, 10), (None, None, 2, 20, 2, 20)]
+
+
+def test_exposed_data_reads_the_inventory_once(spark, tables, entries_read):
+    read, rows = entries_read
+    reports.exposed_data(spark, tables).collect()
+    assert read.value == rows
+
+
 def test_changes_between_the_last_two_crawls(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     listing = [("1.csv", "/r", day(1)), ("2.csv", "/r", day(2)), ("3.csv", "/r", day(2)), ("only.csv", "/s", day(1))]
