@@ -32,7 +32,7 @@ def _with_crawl_time(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
     )
 
 
-def _latest_rows(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
+def _latest_rows(inv: DataFrame, crawl_files: DataFrame, *over_all: Column) -> DataFrame:
     """One row per entry from its latest crawl, with ``written_at`` and ``_crawl_time``."""
     rows = _with_crawl_time(
         inv.withColumn("extension", null_extension_as_empty("extension")), crawl_files
@@ -46,10 +46,11 @@ def _latest_rows(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
         F.coalesce(F.col("st_atime"), F.lit(_OLDEST).cast("bigint")).alias("k5"),
     ]
     payload = [F.col(c) for c in SOURCED_COLUMNS + ["written_at", "_crawl_time"] if c not in ENTRY_KEY]
-    best = rows.groupBy(*ENTRY_KEY).agg(F.max(F.struct(*order, *payload)).alias("_b"))
+    best = rows.groupBy(*ENTRY_KEY).agg(F.max(F.struct(*order, *payload)).alias("_b"), *over_all)
     return best.select(
         *ENTRY_KEY,
         *[F.col(f"_b.{c}").alias(c) for c in SOURCED_COLUMNS + ["written_at", "_crawl_time"] if c not in ENTRY_KEY],
+        *[c for c in best.columns if c not in (*ENTRY_KEY, "_b")],
     )
 
 
@@ -81,13 +82,14 @@ def current_folders(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
     return folders_from_latest(latest_entries(inv, crawl_files))
 
 
-def latest_entries(inv: DataFrame, crawl_files: DataFrame) -> DataFrame:
+def latest_entries(inv: DataFrame, crawl_files: DataFrame, *over_all: Column) -> DataFrame:
     """Latest row per entry with ``written_at`` and the sortable ``crawl_time``.
 
+    ``over_all`` are further columns: aggregates over the entry's rows of all crawls.
     Works on a stream as well: it is one stream-static join and one grouped
     aggregate, so a streaming query can maintain it incrementally.
     """
-    return _latest_rows(inv, crawl_files).withColumnRenamed("_crawl_time", "crawl_time")
+    return _latest_rows(inv, crawl_files, *over_all).withColumnRenamed("_crawl_time", "crawl_time")
 
 
 def folders_from_latest(latest: DataFrame) -> DataFrame:

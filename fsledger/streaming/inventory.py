@@ -90,9 +90,19 @@ def latest_entry_updates(rows: DataFrame, crawl_files: DataFrame) -> DataFrame:
     """Latest row per entry (device, inode, path) as crawl files arrive.
 
     An older crawl arriving late never replaces a newer row, because the
-    choice is a maximum over crawl time, not arrival order.
+    choice is a maximum over crawl time, not arrival order.  ``once_populated``
+    says whether any crawl so far shows the entry as a populated folder.
     """
-    return latest_entries(rows, crawl_files)
+    return latest_entries(rows, crawl_files, F.bool_or(F.col("pw_fcount") > 0).alias("once_populated"))
+
+
+def folder_entry_updates(latest: DataFrame) -> DataFrame:
+    """Of the latest entries, those that the folder table needs: all that are or once were populated folders.
+
+    A folder that is empty now stays among them, as its row must replace the
+    earlier one in the upsert log.  Files never get there.
+    """
+    return latest.where("once_populated").drop("once_populated")
 
 
 LATEST_ENTRY_KEY = ENTRY_KEY
