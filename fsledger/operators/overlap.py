copied_trees: cut paths at slashes instead of joining their parts again

Symptom: copied_trees spent most of its CPU time on listing the folders above each file.
Evidence: On 1.6 million entries (0.07 GB) the stage that lists them took 58 of about 75 CPU seconds. For each folder it split the path anew and joined the parts of folder and rest, in lambda functions that Spark doesn't compile.
Fix: Each file now gives one row for each slash in its path, and substring_index cuts the path there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1373 -> 845 s, shuffle 6.00 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.72 GB, longest task 68 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6835 -> 3546 s, shuffle 40.25 -> 27.37 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 4.28 GB, longest task 59 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1346 -> 777 s, shuffle 5.99 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.72 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -22,6 +22,11 @@ def _set_key(*members: str) -> list[Column]:
     return [F.count(F.lit(1)), F.bit_xor(F.xxhash64(*members)), F.bit_xor(F.xxhash64(F.lit("second"), *members))]
 
 
+def _parts(path: str, n: Column) -> Column:
+    """The first ``n`` parts of a path, or the last ``-n``."""
+    return F.call_function("substring_index", F.col(path), F.lit("/"), n)
+
+
 def _stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
@@ -118,13 +123,14 @@ def copied_trees(files: DataFrame, folders: DataFrame) -> DataFrame:
     of all copies by name: what lies in the others can go.
     """
     distinct = files.select("path", "st_mtime", "st_size").distinct()
-    parts = F.split("path", "/", -1)
-    # By folder above a file: its path, and the rest of the file's path.  A path without a slash gives no row here; as
-    # a filter, that condition would move into the search for the current files, and keep folders from sharing it.
-    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.struct(
-        F.array_join(F.slice(parts, 1, n), "/").alias("folder"), F.array_join(F.slice(parts, n + 1, F.size(parts)), "/").alias("rest"),
-    ))
-    beneath = distinct.select("st_mtime", "st_size", F.inline(F.when(F.size(parts) > 1, above)))
+    # A row for each folder above a file.  A path without a slash gives none here; as a filter, that condition would
+    # move into the search for the current files, and keep folders from sharing it.
+    levels = distinct.withColumn("slashes", F.size(F.split("path", "/", -1)) - 1).withColumn(
+        "n", F.explode(F.when(F.col("slashes") > 0, F.sequence(F.lit(1), F.col("slashes")))),
+    )
+    beneath = levels.select(
+        _parts("path", F.col("n")).alias("folder"), _parts("path", F.col("n") - F.col("slashes") - 1).alias("rest"), "st_mtime", "st_size",
+    )
     number, first, second = _set_key("rest", "st_mtime", "st_size")
     contents = beneath.groupBy("folder").agg(
         number.alias("n_files"), F.sum("st_size").cast("bigint").alias("bytes"), F.struct(number, first, second).alias("content"),
@@ -133,7 +139,6 @@ def copied_trees(files: DataFrame, folders: DataFrame) -> DataFrame:
     trees = contents.join(folders.select(F.col("path").alias("folder")), "folder").checkpoint()
     groups = trees.groupBy("content").agg(F.min("folder").alias("copy_of"), F.count(F.lit(1)).alias("n_copies")).where("n_copies > 1")
     copied = trees.join(groups, "content").select(F.col("folder").alias("path"), "copy_of", "n_copies", "n_files", "bytes").checkpoint()
-    steps = F.split("path", "/", -1)
-    higher = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    higher = F.transform(F.sequence(F.lit(1), F.size(F.split("path", "/", -1)) - 1), lambda n: _parts("path", n))
     inner = copied.where(F.contains("path", F.lit("/"))).select("path", F.explode(higher).alias("above")).join(copied.select(F.col("path").alias("above")), "above", "left_semi")
     return copied.join(inner.select("path").distinct(), "path", "left_anti")
